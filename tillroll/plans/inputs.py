@@ -88,6 +88,8 @@ enriched AS (
 def with_star(select_sql: str) -> str:
     """A full DuckDB query: the star CTEs followed by ``select_sql``'s CTEs/select."""
     body = select_sql.strip()
+    if body.upper().startswith("WITH RECURSIVE "):
+        return f"WITH RECURSIVE {STAR_CTES_SQL.strip()},\n{body[15:]}"
     if body.upper().startswith("WITH "):
         return f"WITH {STAR_CTES_SQL.strip()},\n{body[5:]}"
     return f"WITH {STAR_CTES_SQL.strip()}\n{body}"
