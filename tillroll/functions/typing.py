@@ -29,12 +29,16 @@ def parse_quantity(c: Column | str) -> Column:
     """Text to a 32-bit integer; decimals are truncated toward zero.
 
     ``'6.0'`` gives 6 and ``'-2.5'`` gives -2.  Text that is not a number,
-    or is out of the 32-bit range, gives NULL.
+    or is out of the 32-bit range, gives NULL.  Plain integers take the
+    cheap cast; only the rest go through the pattern.
     """
     text = _col(c).cast("string")
     whole = F.regexp_extract(text, _INTEGER_PART, 1)
     digits = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
-    return F.when(text.rlike(_DECIMAL_TEXT), digits.try_cast("int")).cast("int")
+    slow = F.when(text.rlike(_DECIMAL_TEXT), digits.try_cast("int"))
+    # The integer cast accepts exactly optional-sign digits with outer white
+    # space, a subset of the pattern, so trying it first changes no result.
+    return F.coalesce(text.try_cast("int"), slow).cast("int")
 
 
 def parse_price(c: Column | str) -> Column:

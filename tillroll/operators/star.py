@@ -12,19 +12,34 @@ keys such as a wholesale customer across tasks.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.settings import BROADCAST_ROW_LIMIT
 
 
+_CHECKED: dict[tuple[int, int], tuple[float, bool]] = {}
+#: How long a size check of one dimension plan is trusted, in seconds.
+CHECK_TTL_SECONDS = 300.0
+
+
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``dim`` has at most ``max_rows`` rows.
 
     Counts at most ``max_rows + 1`` rows, so the check stays cheap however
-    large the dimension grows.
+    large the dimension grows.  The answer for one plan is reused for a few
+    minutes, so the reports of one refresh do not recount a dimension.
     """
-    return dim.limit(max_rows + 1).count() <= max_rows
+    key = (dim.semanticHash(), max_rows)
+    now = time.monotonic()
+    hit = _CHECKED.get(key)
+    if hit is not None and now - hit[0] < CHECK_TTL_SECONDS:
+        return hit[1]
+    fits = dim.limit(max_rows + 1).count() <= max_rows
+    _CHECKED[key] = (now, fits)
+    return fits
 
 
 def join_dimension(
