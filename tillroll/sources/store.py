@@ -57,9 +57,16 @@ def snapshot_labels(spark: SparkSession, table: str) -> list[str]:
 
 
 def write_parquet(df: DataFrame, table: str, partition_by: Sequence[str] = (),
-                  label: str = "") -> str:
-    """Write ``df`` as the next Parquet snapshot of ``table``; returns its path."""
+                  label: str = "", files: int | None = None) -> str:
+    """Write ``df`` as the next Parquet snapshot of ``table``; returns its path.
+
+    ``files`` caps the number of output files for small tables (for example
+    1 for a report); it repartitions after the computation, so the work
+    before it still runs in parallel.
+    """
     path = new_snapshot_path(table, label)
+    if files:
+        df = df.repartition(files)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
