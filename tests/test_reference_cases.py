@@ -55,7 +55,7 @@ def test_top_countries(sample):
 
 def test_revenue_by_country(sample):
     lines, products, customers = sample
-    got = revenue_by_country(enrich_order_lines(lines, products, customers)).collect()
+    got = revenue_by_country(lines, products, customers).collect()
     assert_same_rows(got, [("Finland", 192.0), ("Italy", 11.82), ("Iceland", 0.0), ("United Kingdom", 0.0)])
 
 
@@ -98,5 +98,5 @@ def test_repeated_product_key_multiplies_lines(spark):
     products = type_products(spark.createDataFrame(
         [("A1", "x", "1.5"), ("A1", "y", "2.5")], "StockCode string, Description string, UnitPrice string"))
     customers = spark.createDataFrame([("c", "Norland")], "CustomerID string, Country string")
-    assert_same_rows(revenue_by_country(enrich_order_lines(lines, products, customers)).collect(), [("Norland", 8.0)])
+    assert_same_rows(revenue_by_country(lines, products, customers).collect(), [("Norland", 8.0)])
     assert_same_rows(price_vs_volume(lines, products).collect(), [("A1", 2.0, 4)])

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from tillroll.functions.typing import calendar_month, calendar_year
 from tillroll.operators.conform import type_order_lines, type_products
 from tillroll.operators.quality import REJECT_REASON, customer_rules, first_failed_rule, product_rules
-from tillroll.operators.star import enrich_order_lines
 from tillroll.plans.dimensions import CUSTOMER_REJECTS_SQL, PRODUCT_REJECTS_SQL
 from tillroll.plans.inputs import Inputs, with_star
 from tillroll.plans.sales import (
@@ -126,7 +125,7 @@ def load_facts(spark: SparkSession, order_lines: DataFrame, layout: Layout) -> D
     lines = type_order_lines(bind_order_columns(order_lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reports = {
-            "revenue_by_country": revenue_by_country(enrich_order_lines(lines, products, customers)),
+            "revenue_by_country": revenue_by_country(lines, products, customers),
             "price_vs_volume": price_vs_volume(lines, products),
             "top_priced_per_month": top_priced_per_month(lines, products),
         }

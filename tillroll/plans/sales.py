@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.typing import calendar_month, calendar_year, is_credit, is_sale
 from tillroll.operators.ranking import top_k, top_n_per_group
-from tillroll.operators.star import attach_country, join_dimension, line_revenue, price_lines
+from tillroll.operators.star import (
+    attach_country,
+    enrich_order_lines,
+    fits_broadcast,
+    join_dimension,
+    line_revenue,
+    price_lines,
+)
+from tillroll.settings import BROADCAST_ROW_LIMIT
 from tillroll.plans.inputs import Inputs, with_star
 
 
@@ -36,6 +44,41 @@ def revenue_once(lines: DataFrame, products: DataFrame) -> DataFrame:
     return priced.withColumn("Revenue", line_revenue("Quantity", "PriceTotal")).drop("PriceTotal")
 
 
+def revenue_parts(lines: DataFrame, products: DataFrame, customers: DataFrame,
+                  keys: list[str] | None = None,
+                  max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Partial net revenue and star-join row counts per (Country, *keys).
+
+    ``keys`` name line columns (``Year`` and ``Month`` are derived from the
+    invoice time on request).  Summing ``r`` (NULLs skipped) and ``n`` per
+    group gives exactly the revenue and row count of the full star join.
+
+    With both dimensions small the lines are joined directly with broadcast
+    joins and nothing but the final groups is shuffled.  Otherwise the lines
+    are first summed per (StockCode, CustomerID, *keys); the price side is
+    cut to one row per code (sum of prices, number of rows) and the customer
+    side to one row per (id, country) with its multiplicity, so the shuffle
+    joins move partial sums instead of order lines.
+    """
+    keys = list(keys or [])
+    derived = {"Year": calendar_year(), "Month": calendar_month()}
+    lines = lines.withColumns({k: derived[k] for k in keys if k in derived})
+    if fits_broadcast(products, max_broadcast_rows) and fits_broadcast(customers, max_broadcast_rows):
+        star = enrich_order_lines(lines, products, customers)
+        return star.groupBy("Country", *keys).agg(F.sum("Revenue").alias("r"), F.count("*").alias("n"))
+    pre = lines.groupBy("StockCode", "CustomerID", *keys).agg(
+        F.sum("Quantity").alias("_q"), F.count("*").alias("_lines"))
+    prices = products.groupBy("StockCode").agg(F.sum("UnitPrice").alias("_p"), F.count("*").alias("_k"))
+    people = customers.groupBy("CustomerID", "Country").agg(F.count("*").alias("_m"))
+    priced = join_dimension(pre, prices, "StockCode", "left", max_broadcast_rows)
+    placed = join_dimension(priced, people, "CustomerID", "left", max_broadcast_rows)
+    m = F.coalesce(F.col("_m"), F.lit(1))
+    return placed.groupBy("Country", *keys).agg(
+        F.sum((F.col("_q") * F.col("_p") * m).cast("double")).alias("r"),
+        F.sum(F.col("_lines") * F.coalesce(F.col("_k"), F.lit(1)) * m).alias("n"),
+    )
+
+
 def top_countries_by_customers(customers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` countries with the most distinct customers; ties by Country."""
     counts = customers.groupBy("Country").agg(
@@ -44,9 +87,9 @@ def top_countries_by_customers(customers: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, [F.col("num_customers").desc(), F.col("Country").asc_nulls_last()], k)
 
 
-def revenue_by_country(enriched: DataFrame) -> DataFrame:
+def revenue_by_country(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Net revenue per customer country, NULL country for unmatched lines."""
-    return enriched.groupBy("Country").agg(_net().alias("TotalRevenue"))
+    return revenue_parts(lines, products, customers).groupBy("Country").agg(_net("r").alias("TotalRevenue"))
 
 
 def price_vs_volume(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -80,13 +123,11 @@ def avg_transaction_value(enriched: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_country_month(enriched: DataFrame) -> DataFrame:
+def revenue_by_country_month(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Net revenue and line rows per (Country, Year, Month)."""
-    return (
-        enriched.withColumns({"Year": calendar_year(), "Month": calendar_month()})
-        .groupBy("Country", "Year", "Month")
-        .agg(_net().alias("TotalRevenue"), F.count("*").alias("line_rows"))
-    )
+    parts = revenue_parts(lines, products, customers, ["Year", "Month"])
+    return parts.groupBy("Country", "Year", "Month").agg(
+        _net("r").alias("TotalRevenue"), F.sum("n").cast("bigint").alias("line_rows"))
 
 
 def _month_index(year: str = "Year", month: str = "Month") -> F.Column:
@@ -121,17 +162,14 @@ def cumulative_revenue_by_country(monthly: DataFrame) -> DataFrame:
     )
 
 
-def revenue_rollup_country_month(enriched: DataFrame) -> DataFrame:
+def revenue_rollup_country_month(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Net revenue at month, year, country and grand-total level in one table.
 
     Lines are first summed per (Country, Year, Month); the roll-up then runs
     over that small table.  ``level`` tells rolled-up NULLs from NULL data.
     """
-    monthly = (
-        enriched.withColumns({"Year": calendar_year(), "Month": calendar_month()})
-        .groupBy("Country", "Year", "Month")
-        .agg(F.sum("Revenue").alias("r"))
-    )
+    monthly = revenue_parts(lines, products, customers, ["Year", "Month"]).groupBy(
+        "Country", "Year", "Month").agg(F.sum("r").alias("r"))
     rolled = monthly.rollup("Country", "Year", "Month").agg(
         _net("r").alias("TotalRevenue"), F.grouping_id().alias("gid")
     )
@@ -147,14 +185,11 @@ def revenue_rollup_country_month(enriched: DataFrame) -> DataFrame:
 MONTH_COLUMNS = [f"m{m:02d}" for m in range(1, 13)]
 
 
-def monthly_revenue_pivot(enriched: DataFrame) -> DataFrame:
+def monthly_revenue_pivot(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Net revenue per (Country, Year) with one column per calendar month."""
-    monthly = (
-        enriched.where(F.col("InvoiceDate").isNotNull())
-        .withColumns({"Year": calendar_year(), "Month": calendar_month()})
-        .groupBy("Country", "Year", "Month")
-        .agg(_net().alias("r"))
-    )
+    dated = lines.where(F.col("InvoiceDate").isNotNull())
+    monthly = revenue_parts(dated, products, customers, ["Year", "Month"]).groupBy(
+        "Country", "Year", "Month").agg(_net("r").alias("r"))
     wide = monthly.groupBy("Country", "Year").pivot("Month", list(range(1, 13))).agg(F.first("r"))
     return wide.select(
         "Country", "Year",
@@ -282,7 +317,8 @@ def run_top_countries_by_customers(spark: SparkSession, folder: str) -> DataFram
 
 
 def run_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_by_country(Inputs.at(spark, folder).enriched())
+    i = Inputs.at(spark, folder)
+    return revenue_by_country(i.lines, i.products, i.customers)
 
 
 def run_price_vs_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,7 +336,8 @@ def run_avg_transaction_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_revenue_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_by_country_month(Inputs.at(spark, folder).enriched())
+    i = Inputs.at(spark, folder)
+    return revenue_by_country_month(i.lines, i.products, i.customers)
 
 
 def run_month_over_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,11 +349,13 @@ def run_cumulative_revenue_by_country(spark: SparkSession, folder: str) -> DataF
 
 
 def run_revenue_rollup_country_month(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_rollup_country_month(Inputs.at(spark, folder).enriched())
+    i = Inputs.at(spark, folder)
+    return revenue_rollup_country_month(i.lines, i.products, i.customers)
 
 
 def run_monthly_revenue_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_revenue_pivot(Inputs.at(spark, folder).enriched())
+    i = Inputs.at(spark, folder)
+    return monthly_revenue_pivot(i.lines, i.products, i.customers)
 
 
 def run_revenue_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
