@@ -310,6 +310,23 @@ def return_rate_by_product(lines: DataFrame) -> DataFrame:
     )
 
 
+def credit_notes_by_country(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer country: credit invoices, credited units and value, and the
+    credited share of gross sales value, for monitoring returns."""
+    priced = attach_country(revenue_once(lines, products), customers)
+    credit = is_credit()
+    per_country = priced.groupBy("Country").agg(
+        F.count_distinct(F.when(credit, F.col("InvoiceNo"))).alias("credit_invoices"),
+        F.coalesce(F.sum(F.when(credit, -F.col("Quantity"))), F.lit(0)).cast("bigint").alias("credited_units"),
+        F.coalesce(F.sum(F.when(credit, -F.col("Revenue"))), F.lit(0.0)).cast("double").alias("credited_value"),
+        F.coalesce(F.sum(F.when(~credit, F.col("Revenue"))), F.lit(0.0)).cast("double").alias("gross_sales"),
+    )
+    return per_country.withColumn(
+        "credit_share",
+        F.when(F.col("gross_sales") != 0, F.col("credited_value") / F.col("gross_sales")).cast("double"),
+    )
+
+
 # -- runners: (spark, folder) -> DataFrame ----------------------------------
 
 def run_top_countries_by_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,6 +413,11 @@ def run_top_products_by_quantity_per_country(spark: SparkSession, folder: str) -
     return top_products_by_quantity_per_country(i.lines, i.customers)
 
 
+def run_credit_notes_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs.at(spark, folder)
+    return credit_notes_by_country(i.lines, i.products, i.customers)
+
+
 def run_return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return return_rate_by_product(Inputs.at(spark, folder).lines)
 
@@ -549,3 +571,20 @@ WITH t AS (
   GROUP BY StockCode)
 SELECT StockCode, sold_units, returned_units,
        CASE WHEN sold_units <> 0 THEN returned_units / sold_units END AS return_rate FROM t""")
+
+CREDIT_NOTES_BY_COUNTRY_SQL = with_star("""
+WITH rev AS (
+  SELECT l.rid, any_value(l.InvoiceNo) AS InvoiceNo, any_value(l.Quantity) AS Quantity,
+         any_value(l.CustomerID) AS CustomerID, sum(l.Quantity * p.UnitPrice) AS Revenue
+  FROM (SELECT *, row_number() OVER () AS rid FROM lines) l
+  LEFT JOIN products p ON l.StockCode = p.StockCode GROUP BY l.rid),
+t AS (SELECT c.Country, r.* FROM rev r LEFT JOIN customers c ON r.CustomerID = c.CustomerID)
+SELECT Country,
+       count(DISTINCT InvoiceNo) FILTER (WHERE starts_with(InvoiceNo, 'C')) AS credit_invoices,
+       CAST(coalesce(sum(-Quantity) FILTER (WHERE starts_with(InvoiceNo, 'C')), 0) AS BIGINT) AS credited_units,
+       coalesce(sum(-Revenue) FILTER (WHERE starts_with(InvoiceNo, 'C')), 0.0) AS credited_value,
+       coalesce(sum(Revenue) FILTER (WHERE NOT starts_with(InvoiceNo, 'C')), 0.0) AS gross_sales,
+       CASE WHEN coalesce(sum(Revenue) FILTER (WHERE NOT starts_with(InvoiceNo, 'C')), 0.0) <> 0
+            THEN coalesce(sum(-Revenue) FILTER (WHERE starts_with(InvoiceNo, 'C')), 0.0)
+                 / sum(Revenue) FILTER (WHERE NOT starts_with(InvoiceNo, 'C')) END AS credit_share
+FROM t GROUP BY Country""")
