@@ -1,7 +1,9 @@
-"""The reference job's own sample inputs and expected report rows.
+"""The four reports on a tiny invented shop sample with known answers.
 
-The order lines, products and customers below are the tiny retail sample
-the reports were first specified with (invented shop data).
+Seven order lines: a sale and the credit note that reverses it, lines of
+products missing from the catalog, a second line of an invoice and a
+one-digit hour; five catalog rows with a repeated code, an empty
+description and a price without a decimal point; four customers.
 """
 
 import datetime as dt
@@ -43,7 +45,7 @@ def sample(spark):
     orders = spark.createDataFrame(ORDERS, "InvoiceNo string, StockCode string, Quantity string, InvoiceDate string, CustomerID string")
     products = spark.createDataFrame(PRODUCTS, "StockCode string, Description string, UnitPrice string")
     customers = spark.createDataFrame(CUSTOMERS, "CustomerID string, Country string")
-    # The reference reports run on unvalidated inputs, so the products are only typed.
+    # The report functions take any typed product table; these rows skip validation on purpose.
     return prepare_order_lines(orders), type_products(products), customers
 
 
