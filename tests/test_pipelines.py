@@ -60,3 +60,29 @@ def test_full_refresh_writes_only_under_its_layout(spark):
                       "top_priced_per_month": 3}
     rev = {r.Country: r.TotalRevenue for r in store.read_parquet(spark, layout.path("revenue_by_country")).collect()}
     assert rev == {"Norland": 6.0, "Ostmark": -2.0, None: 0.0}
+
+
+def test_partitioned_stores_bound_files_and_keep_every_row(spark):
+    from pathlib import Path
+
+    from tillroll.plans.inputs import Inputs
+    from tillroll.plans.pipelines import compact_hourly_files, partitioned_fact_write
+    from tests.support import assert_same_rows, data_dir
+
+    i = Inputs.at(spark, data_dir("odd"))
+    table = fresh_folder(spark, "test_compact")
+    back = compact_hourly_files(spark, i.raw.order_lines, table, files_per_day=2)
+    typed = i.lines_with_feed.selectExpr("InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "CustomerID",
+                                         "source_file", "to_date(arrived_at) AS arrival_date")
+    assert_same_rows(back.collect(), typed.collect())
+    snapshot = Path(store.latest_snapshot(spark, table).removeprefix("file:"))
+    per_date = [len(list(d.glob("part-*"))) for d in snapshot.glob("arrival_date=*")]
+    assert per_date and max(per_date) <= 2
+
+    facts = fresh_folder(spark, "test_facts")
+    back = partitioned_fact_write(spark, i.enriched(), facts)
+    assert back.count() == i.enriched().count()
+    snapshot = Path(store.latest_snapshot(spark, facts).removeprefix("file:"))
+    assert (snapshot / "Year=__HIVE_DEFAULT_PARTITION__").exists()
+    assert back.where("InvoiceDate IS NULL AND Year IS NULL AND Month IS NULL").count() == \
+        i.enriched().where("InvoiceDate IS NULL").count()
