@@ -60,3 +60,25 @@ def test_sample_sizes_and_reproducibility(spark):
         assert abs(k - 0.1 * n) <= 4 * math.sqrt(n * 0.1 * 0.9) + 1
     again = run_stratified_sample_by_country(spark, folder)
     assert sorted(map(str, first.collect())) == sorted(map(str, again.collect()))
+
+
+def test_invoice_value_quantiles_rank_error(spark):
+    from tillroll.plans.estimates import run_invoice_value_quantiles_by_country
+    from tillroll.plans.sales import revenue_once
+    from tillroll.functions.typing import is_sale
+
+    folder = data_dir("odd")
+    i = Inputs.at(spark, folder)
+    sales = attach_country(revenue_once(i.lines.where(is_sale()), i.products), i.customers)
+    values = {}
+    for r in sales.groupBy("Country", "InvoiceNo").agg(F.coalesce(F.sum("Revenue"), F.lit(0.0)).alias("v")).collect():
+        values.setdefault(r.Country, []).append(r.v)
+    got = run_invoice_value_quantiles_by_country(spark, folder).collect()
+    assert {r.Country for r in got} == set(values)
+    for r in got:
+        vals = values[r.Country]
+        n = len(vals)
+        assert r.invoices == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert sum(x < v for x in vals) <= q * n + 0.01 * n
+            assert sum(x <= v for x in vals) >= q * n - 0.01 * n

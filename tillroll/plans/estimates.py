@@ -77,6 +77,24 @@ def stratified_sample_by_country(enriched: DataFrame, fraction: float = 0.1, see
     return enriched.where(F.rand(seed) < p)
 
 
+def invoice_value_quantiles_by_country(lines: DataFrame, products: DataFrame,
+                                       customers: DataFrame) -> DataFrame:
+    """Spread of sale-invoice value per country: count, median, 90th and 99th percentile.
+
+    An invoice's value is the net revenue of its lines (unpriced lines add
+    nothing); an invoice whose lines fall under two countries is counted in
+    each, as in the average transaction value.
+    """
+    from tillroll.functions.typing import is_sale
+    from tillroll.plans.sales import revenue_once
+
+    sales = attach_country(revenue_once(lines.where(is_sale()), products), customers)
+    invoices = sales.groupBy("Country", "InvoiceNo").agg(
+        F.coalesce(F.sum("Revenue"), F.lit(0.0)).alias("value"))
+    out = quantiles(invoices, ["Country"], "value", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+    return out.withColumnRenamed("n", "invoices")
+
+
 # -- runners -----------------------------------------------------------------
 
 def run_approx_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +115,11 @@ def run_approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return approx_top_products(Inputs.at(spark, folder).raw.order_lines)
 
 
+def run_invoice_value_quantiles_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs.at(spark, folder)
+    return invoice_value_quantiles_by_country(i.lines, i.products, i.customers)
+
+
 def run_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return price_outliers(Inputs.at(spark, folder).products)
 
