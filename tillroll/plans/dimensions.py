@@ -34,15 +34,18 @@ def reject_summary(catalog: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def run_validate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid catalog rows with their raw text unchanged."""
     raw = Inputs.at(spark, folder).raw.catalog
     return valid_rows(raw, product_rules()).select("StockCode", "Description", "UnitPrice")
 
 
 def run_validate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension: rows with both an id and a country, unchanged."""
     return Inputs.at(spark, folder).customers
 
 
 def run_prepare_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension: valid catalog rows, description trimmed, price numeric."""
     return Inputs.at(spark, folder).products
 
 
@@ -64,6 +67,7 @@ def run_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_enriched_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed lines with unit price, revenue and country; unmatched lines kept."""
     return Inputs.at(spark, folder).enriched()
 
 

@@ -13,15 +13,18 @@ from tillroll.plans.inputs import Inputs, with_star
 
 
 def approx_customers_by_country(customers: DataFrame) -> DataFrame:
+    """Estimated distinct customers per country (exact for small countries)."""
     return distinct_count_estimate(customers, ["Country"], "CustomerID", alias="approx_customers")
 
 
 def approx_invoices_by_country(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Estimated distinct invoices per customer country (exact for small countries)."""
     with_country = attach_country(lines, customers)
     return distinct_count_estimate(with_country, ["Country"], "InvoiceNo", alias="approx_invoices")
 
 
 def approx_price_quantiles_by_month(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of priced lines per month."""
     priced = price_lines(lines.where(F.col("InvoiceDate").isNotNull()), products).where(
         F.col("UnitPrice").isNotNull()
     ).select(calendar_year().alias("Year"), calendar_month().alias("Month"), "UnitPrice")

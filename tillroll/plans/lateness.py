@@ -68,6 +68,7 @@ def run_late_line_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stream_hourly_units_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly windows of what an hourly-triggered stream keeps under a 24-hour watermark."""
     return hourly_units_with_watermark(type_order_lines(Inputs.at(spark, folder).raw.order_lines))
 
 
