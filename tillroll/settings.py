@@ -7,8 +7,10 @@ checkpoint folder unless the caller names one.
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +49,22 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/tillroll/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Jobs that run Python on executors (pandas UDFs, stateful stream
+    operators) need the package there.  Unless it is installed on every
+    node, it is zipped once per Spark context and shipped with
+    ``addPyFile``, as ``spark-submit --py-files`` would.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tillroll_code_shipped", False):
+        return
+    package = Path(__file__).resolve().parent
+    archive = shutil.make_archive(
+        f"{tempfile.mkdtemp(prefix='tillroll-code-')}/tillroll", "zip", package.parent, package.name
+    )
+    sc.addPyFile(archive)
+    sc._tillroll_code_shipped = True

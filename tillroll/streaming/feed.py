@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.operators.conform import type_order_lines
-from tillroll.settings import use_utc
+from tillroll.settings import ship_code, use_utc
 
 #: One drop file: the raw order-line text plus the delivery time of each line.
 DROP_FILE_SCHEMA = T.StructType([
@@ -37,6 +37,7 @@ DROP_CSV_OPTIONS = {
 def order_drops(spark: SparkSession, root: str, files_per_trigger: int = 100) -> DataFrame:
     """Raw order lines streamed from the drop folder, oldest files first."""
     use_utc(spark)
+    ship_code(spark)
     return (
         spark.readStream.schema(DROP_FILE_SCHEMA)
         .options(**DROP_CSV_OPTIONS)
