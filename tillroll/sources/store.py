@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillroll.settings import fresh_folder
+
 SNAPSHOT_PREFIX = "snapshot="
 
 
@@ -108,3 +110,15 @@ def read_csv(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame
     if path is None:
         raise FileNotFoundError(f"no stored snapshot under {table}")
     return spark.read.schema(schema).options(**RAW_CSV_OPTIONS).csv(path)
+
+
+def stored_step(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later steps start from the files: nothing upstream runs twice, and a
+    lost executor costs only its own tasks.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
