@@ -34,9 +34,11 @@ IDENTITY_TERMS = (
 )
 #: The model is fitted on at most this many labelled documents, drawn by the hash of their id.
 TRAINING_ROWS = 20_000
-#: Words of the model: the most telling ones that at least MIN_DOCS training documents hold.
+#: Words of the model: the most telling ones, if MIN_DOCS training documents hold them and
+#: their share differs between the labels by MIN_EFFECT standard errors.
 VOCABULARY = 20_000
 MIN_DOCS = 3
+MIN_EFFECT = 3.0
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -89,7 +91,7 @@ def fit_toxicity(texts: list[str | None], labels: list[int], balance: float = 1.
         return abs(a - b) / np.sqrt(max(p * (1 - p), 1e-9) * (1 / n[0] + 1 / n[1]))
 
     common = [w for w in seen[0] | seen[1] if seen[0][w] + seen[1][w] >= MIN_DOCS]
-    terms = sorted(common, key=lambda w: (-telling(w), w))[:VOCABULARY]
+    terms = sorted((w for w in common if telling(w) >= MIN_EFFECT), key=lambda w: (-telling(w), w))[:VOCABULARY]
     terms += sorted({t for group in IDENTITY_TERMS for t in group} - set(terms))
     column = {w: i for i, w in enumerate(terms)}
 
