@@ -4,7 +4,7 @@ Words that nearly every document has say nothing, and rare ones are often
 typing errors.  The lexicon keeps the words whose share of documents (their
 inverse document frequency) lies in a band.  A document's sorted distinct
 lexicon words are hashed as a whole and again under many random subsets of
-the lexicon, from half of it down to a small part.  An edit changes the
+the lexicon, from an eighth of it down to a tiny part.  An edit changes the
 hashes of those subsets only that contain a word it touched.
 """
 
@@ -21,8 +21,8 @@ from tillroll.llm.words import mixed, slices, words
 from tillroll.settings import ship_code
 
 #: Share of the lexicon in each subset; every share is drawn SUBSETS times.
-SHARES = (1 / 2, 1 / 8, 1 / 32, 1 / 128)
-SUBSETS = 16
+SHARES = (1 / 8, 1 / 32, 1 / 128, 1 / 512)
+SUBSETS = 24
 #: Counted words that a task holds before it passes them on.
 HELD_WORDS = 2_000_000
 #: Hexadecimal digits for the whole lexicon, and for each subset.
