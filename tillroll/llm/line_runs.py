@@ -74,14 +74,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.append(text)
             removed.append([{"first": a, "last": b} for a, b in runs])
         kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(texts, pa.string()), pa.array(removed, kind)], ["id", "text", "removed"])
+        yield pa.RecordBatch.from_arrays([batch["rest"], pa.array(texts, pa.string()), pa.array(removed, kind)], ["rest", "text", "removed"])
 
 
 def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
     """Every text without the runs of lines that stood in the corpus before.
 
-    Returns one row per input row: ``id_col``, ``text_col`` and ``removed``,
-    the runs that were deleted, as first and last line from 0.  A run counts
+    Returns one row per input row, with all its columns, a new ``text_col``
+    and ``removed``, the runs that were deleted, as first and last line from 0
+    (an input column of that name is replaced).  A run counts
     if it has at least ``min_words`` words.  Texts are read in the order of
     their ids, each from its start; the first occurrence stays.  Lines are
     compared without regard to white space, blank ones are passed over.  Rows
@@ -128,14 +129,15 @@ def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if spans is None:
         spans = suffixes.select("doc", "first", "last").where("false")
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return (
-        rows.join(spans, "doc", "left").select("id", "text", "spans")
-        .mapInArrow(_cut, f"id {kind}, text string, removed array<struct<first:long,last:long>>")
-        .withColumnsRenamed({"id": id_col, "text": text_col})
-    )
+    rest = [c for c in docs.columns if c not in (text_col, "removed")]
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest"), F.col(text_col).alias("text"), doc.alias("doc"))
+    kind = whole.schema["rest"].dataType.simpleString()
+    cut = whole.join(spans, "doc", "left").select("rest", "text", "spans").mapInArrow(
+        _cut, f"rest {kind}, text string, removed array<struct<first:long,last:long>>")
+    order = [F.col("text").alias(c) if c == text_col else F.col("rest").getField(c).alias(c) for c in docs.columns if c != "removed"]
+    return cut.select(*order, "removed")
 
 
 def run_line_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without repeated passages of fifty words or more, and the lines deleted."""
-    return delete_repeated_runs(read_table(spark, folder, "documents"))
+    return delete_repeated_runs(read_table(spark, folder, "documents")).select("doc_id", "text", "removed")

@@ -14,6 +14,7 @@ same way wherever and whenever it is processed.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -23,11 +24,12 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import mixed, slices
 from tillroll.settings import ship_code
+from tillroll.sources.tables import read_table
 
 SPACE = "▁"
 #: A word with the spaces before it, or the spaces at the end of a text.
@@ -227,7 +229,7 @@ def encode_sampled(docs: DataFrame, model: str, id_col: str = "doc_id", text_col
 
 
 def decode_pieces(encoded: DataFrame, model: str, id_col: str = "doc_id", pieces_col: str = "pieces") -> DataFrame:
-    """``id_col`` and ``text`` of every row of pieces; NULL pieces have a NULL text."""
+    """``id_col``, ``pieces`` and the ``text`` they spell; NULL pieces have a NULL text."""
     ship_code(encoded.sparkSession)
     name = _shipped(encoded, model)
     rows = encoded.select(F.col(id_col).alias("id"), F.col(pieces_col).alias("pieces"))
@@ -236,7 +238,18 @@ def decode_pieces(encoded: DataFrame, model: str, id_col: str = "doc_id", pieces
         pieces = _loaded(SparkFiles.get(name), 1.0)
         for batch in batches:
             texts = [None if ids is None else pieces.decode(ids) for ids in batch["pieces"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(texts, pa.string())], ["id", "text"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["pieces"], pa.array(texts, pa.string())], ["id", "pieces", "text"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(decode, f"id {kind}, text string").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(decode, f"id {kind}, pieces array<int>, text string").withColumnRenamed("id", id_col)
+
+
+def piece_model(folder: str | None = None) -> str:
+    """Path of the piece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def run_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """A sampled segmentation of every document, and the text decoded from it."""
+    model = piece_model(tokenizer_dir)
+    return decode_pieces(encode_sampled(read_table(spark, folder, "documents"), model), model)
