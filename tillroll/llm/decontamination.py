@@ -51,7 +51,7 @@ def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             own = np.unique(hashes[borders[i] : borders[i + 1]])
             level = max(int(len(own) - 1).bit_length(), 1) if len(own) else 0  # up to 2 ** level shingles
-            keys = [_keys((own * f).min(), k, level) for k, f in enumerate(_FACTORS)] if len(own) else []
+            keys = [_keys((own * f).min(keepdims=True), k, level)[0] for k, f in enumerate(_FACTORS)] if len(own) else []
             out.append((level, own.view(np.int64), np.array(keys, np.uint64).view(np.int64)))
         yield pa.RecordBatch.from_arrays(
             [batch["id"], pa.array([o[0] for o in out], pa.int32()), *(pa.array([o[i] for o in out], pa.list_(pa.int64())) for i in (1, 2))],
