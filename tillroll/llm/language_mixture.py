@@ -9,6 +9,7 @@ name does not make a text bilingual.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,10 +40,12 @@ def trigrams(text: str) -> np.ndarray:
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in slices(batches, "text"):
+        found = defaultdict(list)
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            total = totals.setdefault(lang, np.zeros(BUCKETS, np.int64))
-            total += np.bincount(trigrams(text), minlength=BUCKETS)
+            found[lang].append(trigrams(text))
+        for lang, grams in found.items():
+            totals[lang] = totals.get(lang, 0) + np.bincount(np.concatenate(grams), minlength=BUCKETS)
     for lang, total in totals.items():
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(seen), pa.string()), "bucket": seen, "n": total[seen]})
@@ -91,14 +94,17 @@ def mixture(grams: np.ndarray, model: np.ndarray, penalty: float = 1.0) -> np.nd
     if len(model) == 1:
         return kept
     reached = float(np.log(np.maximum(likelihoods[best], 1e-30)).sum())
-    everything, _ = _fit(likelihoods, np.full(len(model), 1 / len(model)))
+    everything, most = _fit(likelihoods, np.full(len(model), 1 / len(model)))
+    enough = penalty * np.log(len(grams))
+    if (most - reached) / OVERLAP <= enough:  # no smaller mixture can be likelier than that of all
+        return kept
     chosen = [best]
     for other in np.argsort(-everything):
         if other == best:
             continue
         chosen.append(int(other))
         shares, likelihood = _fit(likelihoods[chosen], np.full(len(chosen), 1 / len(chosen)))
-        if (likelihood - reached) / OVERLAP <= penalty * np.log(len(grams)):
+        if (likelihood - reached) / OVERLAP <= enough:
             break
         reached = likelihood
         kept[:] = 0

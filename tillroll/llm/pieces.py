@@ -37,7 +37,9 @@ WORD = re.compile(r" *[^ ]+| +")
 #: Log weight of a character spelled in bytes; that is done only where no piece fits.
 BYTE_WEIGHT = -20.0
 #: Distinct words whose lattices a task remembers.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 150_000
+#: Bytes of text sampled at once, and rows decoded at once.
+SAMPLED_BYTES, DECODED_ROWS = 1 << 20, 500
 
 
 class Pieces:
@@ -218,7 +220,7 @@ def encode_sampled(docs: DataFrame, model: str, id_col: str = "doc_id", text_col
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _loaded(SparkFiles.get(name), temperature)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SAMPLED_BYTES):
             texts = batch["text"].to_pylist()
             ids = pieces.sample([t or "" for t in texts], batch["key"].to_numpy().view(np.uint64))
             found = pa.array([None if t is None else i for t, i in zip(texts, ids)], pa.list_(pa.int32()))
@@ -236,7 +238,8 @@ def decode_pieces(encoded: DataFrame, model: str, id_col: str = "doc_id", pieces
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _loaded(SparkFiles.get(name), 1.0)
-        for batch in batches:
+        parts = (b.slice(i, DECODED_ROWS) for b in batches for i in range(0, b.num_rows, DECODED_ROWS))
+        for batch in parts:
             texts = [None if ids is None else pieces.decode(ids) for ids in batch["pieces"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["pieces"], pa.array(texts, pa.string())], ["id", "pieces", "text"])
 
