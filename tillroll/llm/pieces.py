@@ -37,9 +37,9 @@ WORD = re.compile(r" *[^ ]+| +")
 #: Log weight of a character spelled in bytes; that is done only where no piece fits.
 BYTE_WEIGHT = -20.0
 #: Distinct words whose lattices a task remembers.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 300_000
 #: Bytes of text sampled at once, and rows decoded at once.
-SAMPLED_BYTES, DECODED_ROWS = 1 << 20, 500
+SAMPLED_BYTES, DECODED_ROWS = 2 << 20, 500
 
 
 class Pieces:
