@@ -71,7 +71,7 @@ def test_partitioned_stores_bound_files_and_keep_every_row(spark):
 
     i = Inputs.at(spark, data_dir("odd"))
     table = fresh_folder(spark, "test_compact")
-    back = compact_hourly_files(spark, i.raw.order_lines, table, files_per_day=2)
+    back = compact_hourly_files(spark, i.raw.order_lines, table)
     typed = i.lines_with_feed.selectExpr("InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "CustomerID",
                                          "source_file", "to_date(arrived_at) AS arrival_date")
     assert_same_rows(back.collect(), typed.collect())

@@ -18,16 +18,16 @@ def test_star_join_broadcasts_checked_dimensions_and_prunes(spark):
     assert "Python" not in plan
 
 
-def test_large_dimension_falls_back_to_a_shuffle_join(spark):
-    from tillroll.operators.star import join_dimension
-
+def test_star_join_reads_the_lines_once_without_broadcasts(spark):
     i = Inputs.at(spark, data_dir("odd"))
+    direct = sorted(map(str, i.enriched().collect()))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = join_dimension(i.lines, i.customers, "CustomerID", max_broadcast_rows=1)
-        assert "BroadcastHashJoin" not in _plan(shuffled)
-        broadcast = join_dimension(i.lines, i.customers, "CustomerID")
-        assert sorted(map(str, shuffled.collect())) == sorted(map(str, broadcast.collect()))
+        shuffled = Inputs.at(spark, data_dir("odd")).enriched()
+        plan = _plan(shuffled)
+        assert "BroadcastHashJoin" not in plan
+        assert plan.count("invoice_lines.parquet") == 1
+        assert sorted(map(str, shuffled.collect())) == direct
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
@@ -44,21 +44,3 @@ def test_top_n_per_month_limits_before_the_shuffle(spark):
 def test_top_k_is_a_bounded_sort(spark):
     plan = _plan(sales.run_top_countries_by_customers(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
-
-
-def test_revenue_reports_agree_when_dimensions_must_be_shuffled(spark):
-    """With broadcasting ruled out, lines are pre-summed before the joins; results stay the same."""
-    from tillroll.plans.sales import revenue_by_country, revenue_parts
-
-    from tests.support import assert_same_rows
-
-    i = Inputs.at(spark, data_dir("odd"))
-    direct = revenue_parts(i.lines, i.products, i.customers, ["Year", "Month"])
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        shuffled = revenue_parts(i.lines, i.products, i.customers, ["Year", "Month"], max_broadcast_rows=1)
-        assert "BroadcastHashJoin" not in _plan(shuffled)
-        assert_same_rows(shuffled.collect(), direct.collect())
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert revenue_by_country(i.lines, i.products, i.customers).count() == direct.select("Country").distinct().count()

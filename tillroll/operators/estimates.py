@@ -1,9 +1,7 @@
-"""Approximate aggregates with exactness where it is cheap.
+"""Approximate aggregates whose sketches merge before the shuffle.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
-sketches merge map-side, so a hot group costs no more than a small one.
-Groups whose estimate is small are recounted exactly over their own rows
-only, which keeps small counts exact without an exact pass over the rest.
+A hot group costs no more than a small one, and one pass over the rows is
+enough.
 """
 
 from __future__ import annotations
@@ -13,32 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.star import fits_broadcast
+#: Logarithm of the values a distinct-count sketch holds; up to that many, counts are exact.
+SKETCH_SIZE = 14
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def distinct_count_estimate(df: DataFrame, keys: Sequence[str], value: str,
-                            rsd: float = 0.01, exact_below: int = 1000,
-                            alias: str = "estimate") -> DataFrame:
-    """Estimated distinct ``value`` per group; exact for estimates up to ``exact_below``."""
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") <= exact_below).select(*keys)
-    if fits_broadcast(small):
-        small = F.broadcast(small)
-    rows = df.join(small, _null_safe_on(df, small, keys), "left_semi")
-    exact = rows.groupBy(*keys).agg(F.count_distinct(value).alias("_exact"))
-    out = est.join(exact, _null_safe_on(est, exact, keys), "left").select(
-        *[est[k] for k in keys],
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(alias),
-    )
-    return out
+def distinct_count_estimate(df: DataFrame, keys: Sequence[str], value: str, alias: str = "estimate") -> DataFrame:
+    """Estimated distinct non-NULL ``value`` per group, exact for small groups, within about 1% for others."""
+    sketch = F.theta_sketch_agg(value, SKETCH_SIZE)
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).cast("double").alias(alias))
 
 
 def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
@@ -47,25 +27,3 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[fl
     q = F.percentile_approx(value, list(probs), accuracy)
     agg = df.groupBy(*keys).agg(F.count("*").alias("n"), q.alias("_q"))
     return agg.select(*keys, "n", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
-
-
-def exact_median(df: DataFrame, value: str):
-    """Exact median (mean of the two middle values for an even count).
-
-    Works on the histogram of distinct values, so only one row per distinct
-    value is ever ordered, never the raw rows.
-    """
-    from pyspark.sql import Window
-
-    hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_n"))
-    upto = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("_cum", F.sum("_n").over(upto))
-    total = cum.agg(F.max("_cum")).first()[0]
-    if not total:
-        return None
-    lo, hi = (total + 1) // 2, total // 2 + 1
-    row = cum.agg(
-        F.min(F.when(F.col("_cum") >= lo, F.col(value))).alias("lo"),
-        F.min(F.when(F.col("_cum") >= hi, F.col(value))).alias("hi"),
-    ).first()
-    return (row["lo"] + row["hi"]) / 2.0

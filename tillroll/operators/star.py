@@ -4,68 +4,16 @@ Keys match as exact text and NULL never matches.  A repeated dimension key
 multiplies the fact rows it matches; that is the documented meaning of the
 catalog (one line priced once per catalog row), not something to hide.
 
-A dimension is broadcast only after a bounded check proves it small.  A
-larger one is joined with a shuffle: fact rows whose key is NULL skip the
-shuffle entirely (they cannot match), and adaptive execution splits hot
-keys such as a wholesale customer across tasks.
+Joins are left to Spark, which sees the real size of a dimension when it
+runs: a small one is broadcast, and with a large one hot keys such as a
+wholesale customer are split across tasks.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.settings import BROADCAST_ROW_LIMIT
-
-
-_CHECKED: dict[tuple[int, int], tuple[float, bool]] = {}
-#: How long a size check of one dimension plan is trusted, in seconds.
-CHECK_TTL_SECONDS = 300.0
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap however
-    large the dimension grows.  The answer for one plan is reused for a few
-    minutes, so the reports of one refresh do not recount a dimension.
-    """
-    key = (dim.semanticHash(), max_rows)
-    now = time.monotonic()
-    hit = _CHECKED.get(key)
-    if hit is not None and now - hit[0] < CHECK_TTL_SECONDS:
-        return hit[1]
-    fits = dim.limit(max_rows + 1).count() <= max_rows
-    _CHECKED[key] = (now, fits)
-    return fits
-
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "left",
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Equi-join ``fact`` to ``dim`` on the column ``key``.
-
-    ``how`` is ``'left'`` (keep unmatched fact rows) or ``'inner'``.
-    """
-    if fits_broadcast(dim, max_broadcast_rows):
-        return fact.join(F.broadcast(dim), key, how)
-    keyed = fact.where(F.col(key).isNotNull())
-    joined = keyed.join(dim, key, how)
-    if how != "left":
-        return joined
-    extra = [f for f in dim.schema.fields if f.name != key]
-    no_key = fact.where(F.col(key).isNull()).select(
-        F.col(key), *[c for c in fact.columns if c != key],
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra],
-    )
-    return joined.unionByName(no_key)
-
 
 def line_revenue(quantity: Column | str = "Quantity", price: Column | str = "UnitPrice") -> Column:
     """Quantity times unit price; NULL when either is NULL."""
@@ -82,13 +30,13 @@ ENRICHED_COLUMNS = (
 
 def price_lines(lines: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
     """Typed lines with ``UnitPrice`` and ``Revenue`` from the product dimension."""
-    priced = join_dimension(lines, products.select("StockCode", "UnitPrice"), "StockCode", how)
+    priced = lines.join(products.select("StockCode", "UnitPrice"), "StockCode", how)
     return priced.withColumn("Revenue", line_revenue())
 
 
 def attach_country(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Lines with the customer's ``Country``; NULL for guests and unknown ids."""
-    return join_dimension(lines, customers.select("CustomerID", "Country"), "CustomerID", "left")
+    return lines.join(customers.select("CustomerID", "Country"), "CustomerID", "left")
 
 
 def enrich_order_lines(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
-from tillroll.operators.conform import prepare_order_lines
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.operators.conform import prepare_order_lines, type_products
 from tillroll.operators.quality import (
+    REJECT_REASON,
     customer_rules,
+    first_failed_rule,
     product_rules,
     reject_counts,
     rejected_rows,
-    valid_rows,
 )
 from tillroll.plans.inputs import Inputs, with_star
+from tillroll.settings import fresh_folder
+from tillroll.sources import store
+from tillroll.sources.csv import read_headed_csv
+
+log = logging.getLogger(__name__)
 
 
 def product_rejects(catalog: DataFrame) -> DataFrame:
@@ -33,20 +42,60 @@ def reject_summary(catalog: DataFrame, customers: DataFrame) -> DataFrame:
     })
 
 
+def store_dimension(raw: DataFrame, rules, prepare, valid_table: str, reject_table: str,
+              source: str) -> tuple:
+    """Validate ``raw`` once, store valid rows as Parquet and rejects as CSV.
+
+    Returns the source with its rows read, valid and rejected, which are also
+    logged.  Input counts are observed while the valid rows are written, so the
+    input is not scanned an extra time for logging.
+    """
+    tagged = raw.withColumn(REJECT_REASON, first_failed_rule(rules))
+    seen = Observation(f"{source}_load")
+    tagged = tagged.observe(
+        seen,
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count(F.when(F.col(REJECT_REASON).isNull(), 1)).alias("rows_valid"),
+        F.count(F.col(REJECT_REASON)).alias("rows_rejected"),
+    )
+    valid = prepare(tagged.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON))
+    store.write_parquet(valid, valid_table)
+    counts = seen.get
+    # Rejects are always written, empty or not, so an earlier run's rejects never linger.
+    store.write_csv(tagged.where(F.col(REJECT_REASON).isNotNull()), reject_table)
+    log.info("%s: %d rows read, %d valid, %d rejected", source, counts["rows_read"], counts["rows_valid"], counts["rows_rejected"])
+    return source, counts["rows_read"], counts["rows_valid"], counts["rows_rejected"]
+
+
+def _stored_products(spark: SparkSession, folder: str, prepare=lambda df: df) -> tuple[DataFrame, DataFrame]:
+    """The valid catalog rows and the rejects, each stored and read back."""
+    root = fresh_folder(spark, "products")
+    raw = Inputs.at(spark, folder).raw.catalog.select("StockCode", "Description", "UnitPrice")
+    store_dimension(raw, product_rules(), prepare, f"{root}/valid", f"{root}/rejected", "products")
+    return store.read_parquet(spark, f"{root}/valid"), read_headed_csv(spark, store.latest_snapshot(spark, f"{root}/rejected"))
+
+
+def _stored_customers(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The customer dimension and the rejects, each stored and read back."""
+    root = fresh_folder(spark, "customers")
+    raw = Inputs.at(spark, folder).raw.customers.select("CustomerID", "Country")
+    store_dimension(raw, customer_rules(), lambda df: df, f"{root}/valid", f"{root}/rejected", "customers")
+    return store.read_parquet(spark, f"{root}/valid"), read_headed_csv(spark, store.latest_snapshot(spark, f"{root}/rejected"))
+
+
 def run_validate_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid catalog rows with their raw text unchanged."""
-    raw = Inputs.at(spark, folder).raw.catalog
-    return valid_rows(raw, product_rules()).select("StockCode", "Description", "UnitPrice")
+    """Valid catalog rows with their raw text unchanged; the others are written aside."""
+    return _stored_products(spark, folder)[0]
 
 
 def run_validate_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer dimension: rows with both an id and a country, unchanged."""
-    return Inputs.at(spark, folder).customers
+    """The stored customer dimension: rows with both an id and a country, unchanged; the others are written aside."""
+    return _stored_customers(spark, folder)[0]
 
 
 def run_prepare_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The product dimension: valid catalog rows, description trimmed, price numeric."""
-    return Inputs.at(spark, folder).products
+    """The stored product dimension: valid catalog rows, description trimmed, price numeric."""
+    return _stored_products(spark, folder, lambda df: type_products(df).select("StockCode", "Description", "UnitPrice"))[0]
 
 
 def run_prepare_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,11 +103,13 @@ def run_prepare_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_product_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return product_rejects(Inputs.at(spark, folder).raw.catalog)
+    """Rejected catalog rows with the reason, as read back from the quarantine files."""
+    return _stored_products(spark, folder)[1]
 
 
 def run_customer_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_rejects(Inputs.at(spark, folder).raw.customers)
+    """Rejected customer rows with the reason, as read back from the quarantine files."""
+    return _stored_customers(spark, folder)[1]
 
 
 def run_reject_summary(spark: SparkSession, folder: str) -> DataFrame:

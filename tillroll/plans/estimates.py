@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.typing import calendar_month, calendar_year
-from tillroll.operators.estimates import distinct_count_estimate, exact_median, quantiles
+from tillroll.operators.estimates import distinct_count_estimate, quantiles
 from tillroll.operators.ranking import top_k
 from tillroll.operators.star import attach_country, price_lines
 from tillroll.plans.inputs import Inputs, with_star
@@ -50,11 +50,11 @@ def approx_top_products(raw_lines: DataFrame, k: int = 20) -> DataFrame:
 def price_outliers(products: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Dimension rows whose price is more than ``threshold`` MADs from the median."""
     priced = products.where(F.col("UnitPrice").isNotNull())
-    m = exact_median(priced, "UnitPrice")
+    m = priced.agg(F.median("UnitPrice")).first()[0]
     if m is None:
         return priced.select("StockCode", "Description", "UnitPrice",
                              F.lit(None).cast("double").alias("robust_z")).limit(0)
-    d = exact_median(priced.select(F.abs(F.col("UnitPrice") - F.lit(m)).alias("dev")), "dev")
+    d = priced.agg(F.median(F.abs(F.col("UnitPrice") - F.lit(m)))).first()[0]
     if not d:
         return priced.select("StockCode", "Description", "UnitPrice",
                              F.lit(None).cast("double").alias("robust_z")).limit(0)
@@ -70,14 +70,18 @@ def stratified_sample_by_country(enriched: DataFrame, fraction: float = 0.1, see
 
     Every row is kept with its country's probability (``fraction`` unless
     ``per_country`` names another), so each stratum's sample size follows
-    its own binomial law.  The draw depends only on the seed and the input
-    layout, so a rerun over the same files returns the same rows.
+    its own binomial law.  A row is drawn by the hash of its values, its
+    number among identical rows and the seed, so that the same rows give the
+    same sample however they are stored or split.
     """
     p = F.lit(fraction)
     if per_country:
         mapping = F.create_map(*[x for kv in per_country.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
         p = F.coalesce(mapping[F.col("Country")], p)
-    return enriched.where(F.rand(seed) < p)
+    copies = enriched.groupBy(*enriched.columns).agg(F.count("*").alias("_copies"))
+    draw = lambda i: F.pmod(F.xxhash64(*enriched.columns, i, F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    kept = F.filter(F.sequence(F.lit(1), F.col("_copies").cast("int")), lambda i: draw(i) < p)
+    return copies.withColumn("_copy", F.explode(kept)).select(*enriched.columns)
 
 
 def invoice_value_quantiles_by_country(lines: DataFrame, products: DataFrame,

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.conform import type_order_lines
-from tillroll.operators.star import join_dimension
 from tillroll.plans.inputs import Inputs, with_star
 
 
@@ -26,7 +25,7 @@ def hourly_units_with_watermark(typed_lines: DataFrame, lateness_hours: int = 24
         "_batch",
         (F.max("_latest").over(earlier) - F.make_interval(hours=F.lit(lateness_hours))).alias("_watermark"),
     )
-    judged = join_dimension(lines, marks, "_batch", "left")
+    judged = lines.join(marks, "_batch", "left")
     kept = judged.where(
         F.col("InvoiceDate").isNotNull()
         & (F.col("_watermark").isNull() | (F.col("InvoiceDate") >= F.col("_watermark")))

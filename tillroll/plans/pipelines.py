@@ -11,14 +11,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.typing import calendar_month, calendar_year
 from tillroll.operators.conform import type_order_lines, type_products
-from tillroll.operators.quality import REJECT_REASON, customer_rules, first_failed_rule, product_rules
-from tillroll.plans.dimensions import CUSTOMER_REJECTS_SQL, PRODUCT_REJECTS_SQL
+from tillroll.operators.quality import customer_rules, product_rules
+from tillroll.plans.dimensions import CUSTOMER_REJECTS_SQL, PRODUCT_REJECTS_SQL, store_dimension
 from tillroll.plans.inputs import Inputs, with_star
 from tillroll.plans.sales import (
     PRICE_VS_VOLUME_SQL,
@@ -73,38 +73,15 @@ LOAD_SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def _load_one(raw: DataFrame, rules, prepare, valid_table: str, reject_table: str,
-              source: str) -> tuple:
-    """Validate ``raw`` once, store valid rows as Parquet and rejects as CSV.
-
-    Input counts are observed while the valid rows are written, so the
-    input is not scanned an extra time for logging.
-    """
-    tagged = raw.withColumn(REJECT_REASON, first_failed_rule(rules))
-    seen = Observation(f"{source}_load")
-    tagged = tagged.observe(
-        seen,
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(F.col(REJECT_REASON).isNull(), 1)).alias("rows_valid"),
-        F.count(F.col(REJECT_REASON)).alias("rows_rejected"),
-    )
-    valid = prepare(tagged.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON))
-    store.write_parquet(valid, valid_table)
-    counts = seen.get
-    # Rejects are always written, empty or not, so an earlier run's rejects never linger.
-    store.write_csv(tagged.where(F.col(REJECT_REASON).isNotNull()), reject_table)
-    return source, counts["rows_read"], counts["rows_valid"], counts["rows_rejected"]
-
-
 def load_dimensions(spark: SparkSession, catalog: DataFrame, customers: DataFrame,
                     layout: Layout) -> DataFrame:
     """Validate and store both dimensions, their rejects and the top-countries report."""
-    prod = _load_one(
+    prod = store_dimension(
         catalog.select("StockCode", "Description", "UnitPrice"), product_rules(),
         lambda df: type_products(df).select("StockCode", "Description", "UnitPrice"),
         layout.products, layout.products_rejected, "products",
     )
-    cust = _load_one(
+    cust = store_dimension(
         customers.select("CustomerID", "Country"), customer_rules(), lambda df: df,
         layout.customers, layout.customers_rejected, "customers",
     )
@@ -153,32 +130,27 @@ def full_refresh(spark: SparkSession, catalog: DataFrame, customers: DataFrame,
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 
-def partitioned_fact_write(spark: SparkSession, enriched: DataFrame, table: str,
-                           files_per_month: int = 4) -> DataFrame:
+def partitioned_fact_write(spark: SparkSession, enriched: DataFrame, table: str) -> DataFrame:
     """Store enriched lines partitioned by Year and Month; returns the read-back.
 
-    Rows are spread over ``files_per_month`` writers per month by a hash of
-    the invoice, which bounds the files per partition and keeps a busy
-    month from landing in a single task.
+    Spark sizes the writers by the bytes of each month: small months share a
+    task and busy ones are split over several.
     """
     dated = enriched.withColumns({"Year": calendar_year(), "Month": calendar_month()})
-    spread = F.pmod(F.xxhash64("InvoiceNo"), F.lit(files_per_month))
-    path = store.write_parquet(dated.repartition("Year", "Month", spread), table, ["Year", "Month"])
+    path = store.write_parquet(dated.hint("rebalance", F.col("Year"), F.col("Month")), table, ["Year", "Month"])
     return spark.read.parquet(path)
 
 
-def compact_hourly_files(spark: SparkSession, raw_lines: DataFrame, table: str,
-                         files_per_day: int = 2) -> DataFrame:
+def compact_hourly_files(spark: SparkSession, raw_lines: DataFrame, table: str) -> DataFrame:
     """Rewrite order drops as typed Parquet partitioned by arrival date.
 
-    At most ``files_per_day`` files per date; the source files are only read.
+    The number of files per date follows its size; the source files are only read.
     """
     typed = type_order_lines(raw_lines).select(
         "InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "CustomerID", "source_file",
         F.to_date("arrived_at").alias("arrival_date"),
     )
-    spread = F.pmod(F.xxhash64("source_file", "InvoiceNo"), F.lit(files_per_day))
-    path = store.write_parquet(typed.repartition("arrival_date", spread), table, ["arrival_date"])
+    path = store.write_parquet(typed.hint("rebalance", F.col("arrival_date")), table, ["arrival_date"])
     return spark.read.parquet(path)
 
 

@@ -15,12 +15,9 @@ from tillroll.operators.ranking import top_k, top_n_per_group
 from tillroll.operators.star import (
     attach_country,
     enrich_order_lines,
-    fits_broadcast,
-    join_dimension,
     line_revenue,
     price_lines,
 )
-from tillroll.settings import BROADCAST_ROW_LIMIT
 from tillroll.plans.inputs import Inputs, with_star
 
 
@@ -40,43 +37,23 @@ def code_price_totals(products: DataFrame) -> DataFrame:
 
 def revenue_once(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with ``Revenue`` summed over all their catalog rows, one row per line."""
-    priced = join_dimension(lines, code_price_totals(products), "StockCode", "left")
+    priced = lines.join(code_price_totals(products), "StockCode", "left")
     return priced.withColumn("Revenue", line_revenue("Quantity", "PriceTotal")).drop("PriceTotal")
 
 
 def revenue_parts(lines: DataFrame, products: DataFrame, customers: DataFrame,
-                  keys: list[str] | None = None,
-                  max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                  keys: list[str] | None = None) -> DataFrame:
     """Partial net revenue and star-join row counts per (Country, *keys).
 
     ``keys`` name line columns (``Year`` and ``Month`` are derived from the
     invoice time on request).  Summing ``r`` (NULLs skipped) and ``n`` per
     group gives exactly the revenue and row count of the full star join.
-
-    With both dimensions small the lines are joined directly with broadcast
-    joins and nothing but the final groups is shuffled.  Otherwise the lines
-    are first summed per (StockCode, CustomerID, *keys); the price side is
-    cut to one row per code (sum of prices, number of rows) and the customer
-    side to one row per (id, country) with its multiplicity, so the shuffle
-    joins move partial sums instead of order lines.
     """
     keys = list(keys or [])
     derived = {"Year": calendar_year(), "Month": calendar_month()}
     lines = lines.withColumns({k: derived[k] for k in keys if k in derived})
-    if fits_broadcast(products, max_broadcast_rows) and fits_broadcast(customers, max_broadcast_rows):
-        star = enrich_order_lines(lines, products, customers)
-        return star.groupBy("Country", *keys).agg(F.sum("Revenue").alias("r"), F.count("*").alias("n"))
-    pre = lines.groupBy("StockCode", "CustomerID", *keys).agg(
-        F.sum("Quantity").alias("_q"), F.count("*").alias("_lines"))
-    prices = products.groupBy("StockCode").agg(F.sum("UnitPrice").alias("_p"), F.count("*").alias("_k"))
-    people = customers.groupBy("CustomerID", "Country").agg(F.count("*").alias("_m"))
-    priced = join_dimension(pre, prices, "StockCode", "left", max_broadcast_rows)
-    placed = join_dimension(priced, people, "CustomerID", "left", max_broadcast_rows)
-    m = F.coalesce(F.col("_m"), F.lit(1))
-    return placed.groupBy("Country", *keys).agg(
-        F.sum((F.col("_q") * F.col("_p") * m).cast("double")).alias("r"),
-        F.sum(F.col("_lines") * F.coalesce(F.col("_k"), F.lit(1)) * m).alias("n"),
-    )
+    star = enrich_order_lines(lines, products, customers)
+    return star.groupBy("Country", *keys).agg(F.sum("Revenue").alias("r"), F.count("*").alias("n"))
 
 
 def top_countries_by_customers(customers: DataFrame, k: int = 10) -> DataFrame:

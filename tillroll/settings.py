@@ -14,10 +14,6 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-#: Dimensions with at most this many rows are broadcast to every task;
-#: larger ones are joined with a shuffle (and adaptive skew handling).
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def use_utc(spark: SparkSession) -> None:
     """Interpret zone-less invoice times as UTC for the rest of the session."""

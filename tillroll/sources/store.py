@@ -1,6 +1,6 @@
 """Stored tables as immutable snapshots.
 
-Every write goes to a new folder ``<table>/snapshot=<time>-<id>``; readers
+Every write goes to a new folder ``<table>/v<time>-<id>``; readers
 take the newest snapshot that finished (has ``_SUCCESS``).  Nothing is
 overwritten in place, so a job may read a table and write its next version
 in the same run, a failed write never damages the previous version, and
@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from tillroll.settings import fresh_folder
 
-SNAPSHOT_PREFIX = "snapshot="
+#: No ``=`` here: Spark would take the versions for partitions and read all of them at once.
+SNAPSHOT_PREFIX = "v"
 
 
 def _fs(spark: SparkSession, path: str):
