@@ -77,7 +77,7 @@ def fit_toxicity(texts: list[str | None], labels: list[int], balance: float = 1.
     y = np.asarray(labels, dtype=float)
     sets = [word_set(t) for t in texts]
     share = (y.sum() + 0.5) / (len(y) + 1)
-    if y.min(initial=1) == y.max(initial=0):
+    if not len(y) or y.min() == y.max():
         return ToxicityModel({}, float(np.log(share / (1 - share))))
     seen = [Counter(), Counter()]
     for words, label in zip(sets, labels):
