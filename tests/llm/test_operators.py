@@ -53,7 +53,7 @@ def test_smallest_capacity_equals_brute_force():
 
 
 def test_shards_keep_copies_together_and_number_rows(spark):
-    rows = [(i, prose(i % 40, 5 + i % 7)) for i in range(300)] + ODD + [(7, prose(7, 5))]
+    rows = [(100 + i, prose(i % 40, 5 + i % 7)) for i in range(300)] + ODD + [(107, prose(7, 5))]
     got = sharding.shard_by_bytes(docs(spark, rows), 4).collect()
     assert len(got) == len(rows)
     text, shards = dict(rows), {}

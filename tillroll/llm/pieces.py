@@ -37,9 +37,9 @@ WORD = re.compile(r" *[^ ]+| +")
 #: Log weight of a character spelled in bytes; that is done only where no piece fits.
 BYTE_WEIGHT = -20.0
 #: Distinct words whose lattices a task remembers.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 120_000
 #: Bytes of text sampled at once, and rows decoded at once.
-SAMPLED_BYTES, DECODED_ROWS = 2 << 20, 500
+SAMPLED_BYTES, DECODED_ROWS = 1 << 20, 200
 
 
 class Pieces:
@@ -85,12 +85,12 @@ class Pieces:
         ``number`` has the known words; ``lengths`` and ``base`` their
         characters and the place of the first in ``node``, the lattice node
         after each character.  ``first`` and ``last`` are a node's incoming
-        edges, which have a piece, its length, and in ``sums`` the node's
-        number plus the summed probability of its edges so far.
+        edges, which have a piece, its length, and in ``sums`` the summed
+        probability of the node's edges up to this one.
         """
         self.number: dict[str, int] = {}
-        self.lengths, self.base, self.node, self.first, self.last = (np.empty(0, np.int64) for _ in range(5))
-        self.pieces, self.sizes, self.sums = np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0)
+        self.lengths, self.base, self.node, self.first, self.last, self.pieces = (np.empty(0, np.int32) for _ in range(6))
+        self.sizes, self.sums = np.empty(0, np.int16), np.empty(0, np.float32)
 
     def decode(self, ids: Sequence[int]) -> str:
         return b"".join(map(self.values.__getitem__, ids)).decode("utf-8", "surrogatepass")
@@ -146,10 +146,10 @@ class Pieces:
         node = np.empty(len(codes), np.int64)
         node[end[first]] = np.arange(len(first)) + len(self.first)
         grown = {"lengths": lengths, "base": base + len(self.node), "node": node, "first": first + len(self.sums),
-                 "last": first + count - 1 + len(self.sums), "pieces": piece.astype(np.int32), "sizes": size.astype(np.int32),
-                 "sums": np.minimum(running, 1) + np.repeat(np.arange(len(first)) + len(self.first), count)}
+                 "last": first + count - 1 + len(self.sums), "pieces": piece, "sizes": size, "sums": running}
         for name, values in grown.items():
-            setattr(self, name, np.concatenate([getattr(self, name), values]))
+            known = getattr(self, name)
+            setattr(self, name, np.concatenate([known, values.astype(known.dtype)]))
 
     def sample(self, texts: Sequence[str], keys: np.ndarray) -> list[np.ndarray]:
         """One segmentation of each text, drawn by its key."""
@@ -169,11 +169,11 @@ class Pieces:
         while len(active):
             node = self.node[self.base[word[active]] + at - 1]
             chance = (mixed(seeds[active] + np.uint64(len(drawn))) >> np.uint64(11)) * 2.0**-53
-            edge, target, last = self.first[node], node + chance, self.last[node]
-            behind = np.flatnonzero((self.sums[edge] <= target) & (edge < last))
+            edge, last = self.first[node], self.last[node]
+            behind = np.flatnonzero((self.sums[edge] <= chance) & (edge < last))
             while len(behind):
                 edge[behind] += 1
-                behind = behind[(self.sums[edge[behind]] <= target[behind]) & (edge[behind] < last[behind])]
+                behind = behind[(self.sums[edge[behind]] <= chance[behind]) & (edge[behind] < last[behind])]
             drawn.append((active, self.pieces[edge]))
             at = at - self.sizes[edge]
             active, at = active[at > 0], at[at > 0]
