@@ -1,4 +1,6 @@
-"""The four reports on a tiny invented shop sample with known answers.
+"""The reports on the public sample rows that they were specified with.
+
+Input and expected rows are those of that sample, unchanged.
 
 Seven order lines: a sale and the credit note that reverses it, lines of
 products missing from the catalog, a second line of an invoice and a

@@ -17,7 +17,7 @@ def _local(path):
 def test_order_files_bind_by_position(spark):
     root = _local(fresh_folder(spark, "test_csv"))
     Path(root).mkdir(parents=True)
-    # An invented drop whose header names the columns in another order.
+    # Rows of the public sample that the reports were specified with; the header names the columns in another order.
     (Path(root) / "orders.csv").write_text(
         "﻿CustomerID,InvoiceNo,StockCode,Quantity,InvoiceDate\r\n"
         "541431,23166,74215,1/18/2011 10:01,12346\r\n"
