@@ -9,6 +9,7 @@ the loss.  A word that only names a group can then not carry blame.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -75,7 +76,7 @@ def fit_toxicity(texts: list[str | None], labels: list[int], balance: float = 1.
     Without a text of either label, every score is the share of toxic labels.
     """
     y = np.asarray(labels, dtype=float)
-    sets = [word_set(t) for t in texts]
+    sets = [tuple(map(sys.intern, sorted(word_set(t)))) for t in texts]  # each word is held once for all texts
     share = (y.sum() + 0.5) / (len(y) + 1)
     if not len(y) or y.min() == y.max():
         return ToxicityModel({}, float(np.log(share / (1 - share))))
@@ -95,14 +96,14 @@ def fit_toxicity(texts: list[str | None], labels: list[int], balance: float = 1.
     terms += sorted({t for group in IDENTITY_TERMS for t in group} - set(terms))
     column = {w: i for i, w in enumerate(terms)}
 
-    def matrix(sets: list[set[str]]) -> tuple[np.ndarray, np.ndarray]:
+    def matrix(sets: list[tuple[str, ...]]) -> tuple[np.ndarray, np.ndarray]:
         """Row and column of every word that the model knows."""
         found = [[column[w] for w in words if w in column] for words in sets]
         return np.repeat(np.arange(len(sets)), [len(f) for f in found]), np.array([c for f in found for c in f], dtype=np.int64)
 
     rows, cols = matrix(sets)
-    named = [words for words in sets if swapped(words) != words]
-    plain, other = matrix(named), matrix([swapped(words) for words in named])
+    named = [words for words in sets if swapped(set(words)) != set(words)]
+    plain, other = matrix(named), matrix([tuple(swapped(set(words))) for words in named])
     weights, bias = np.zeros(len(terms)), float(np.log(share / (1 - share)))
     logistic = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
     output = lambda where, size: logistic(bias + np.bincount(where[0], weights[where[1]], size))
