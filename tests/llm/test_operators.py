@@ -87,13 +87,13 @@ def test_swapped_terms_keep_group_names_harmless(spark):
     good = [f"{prose(i + 100, 5)} " + ("muslims welcome" if i < 3 else "christians welcome") for i in range(60)]
     labels = [1] * 60 + [0] * 60
     neutral = "muslims morning"
-    plain = toxicity.fit_toxicity(bad + good, labels, balance=0.0)
-    fair = toxicity.fit_toxicity(bad + good, labels, balance=20.0)
+    df = docs(spark, list(enumerate(bad + good)))
+    marks = spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int")
+    plain = toxicity.learn_toxicity(df, marks, balance=0.0)
+    fair = toxicity.learn_toxicity(df, marks, balance=20.0)
     gap = lambda m: abs(m.score(neutral) - m.score("christians morning"))
     assert gap(fair) < gap(plain) / 2
     assert fair.score("vile morning") > 0.5 > fair.score("welcome morning")
-    df = docs(spark, list(enumerate(bad + good)))
-    marks = spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int")
     model = toxicity.learn_toxicity(df, marks)
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs(spark, ODD + [(1, "vile")]), model).collect()}
     assert scores[1] > scores[91] == scores[90] and all(0 <= s <= 1 for s in scores.values())

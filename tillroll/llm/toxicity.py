@@ -9,8 +9,6 @@ the loss.  A word that only names a group can then not carry blame.
 from __future__ import annotations
 
 import re
-import sys
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.words import slices
 from tillroll.settings import ship_code
+from tillroll.sources.store import stored_step
 from tillroll.sources.tables import read_table
 
 #: Words that name groups; those of one line can stand for each other.
@@ -47,12 +46,6 @@ def word_set(text: str | None) -> set[str]:
     return set(WORD.findall((text or "").lower()))
 
 
-def swapped(words: set[str], groups=IDENTITY_TERMS) -> set[str]:
-    """``words`` with every identity term replaced by the next one of its group."""
-    following = {term: group[(i + 1) % len(group)] for group in groups for i, term in enumerate(group)}
-    return {following.get(w, w) for w in words}
-
-
 class ToxicityModel:
     """Weights by word, and a bias; the score is the logistic of their sum.
 
@@ -69,46 +62,34 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def fit_toxicity(texts: list[str | None], labels: list[int], balance: float = 1.0, decay: float = 1e-4,
-                 steps: int = 300) -> ToxicityModel:
-    """Fit on labelled texts; ``balance`` weighs the score changes under swapped terms.
+def fit_weights(terms: list[str], documents: list[np.ndarray], labels: np.ndarray, balance: float = 1.0,
+                decay: float = 1e-4, steps: int = 300) -> ToxicityModel:
+    """Fit on documents given as the places of their words in ``terms``.
 
-    Without a text of either label, every score is the share of toxic labels.
+    ``balance`` weighs the score changes under swapped identity terms, all of
+    which must be in ``terms``.
     """
-    y = np.asarray(labels, dtype=float)
-    sets = [tuple(map(sys.intern, sorted(word_set(t)))) for t in texts]  # each word is held once for all texts
-    share = (y.sum() + 0.5) / (len(y) + 1)
-    if not len(y) or y.min() == y.max():
-        return ToxicityModel({}, float(np.log(share / (1 - share))))
-    seen = [Counter(), Counter()]
-    for words, label in zip(sets, labels):
-        seen[int(label)].update(words)
-    n = [float((y == 0).sum()), float((y == 1).sum())]
-
-    def telling(word: str) -> float:
-        """How far the word's presence differs between the labels, in standard errors."""
-        a, b = seen[0][word] / n[0], seen[1][word] / n[1]
-        p = (seen[0][word] + seen[1][word]) / len(y)
-        return abs(a - b) / np.sqrt(max(p * (1 - p), 1e-9) * (1 / n[0] + 1 / n[1]))
-
-    common = [w for w in seen[0] | seen[1] if seen[0][w] + seen[1][w] >= MIN_DOCS]
-    terms = sorted((w for w in common if telling(w) >= MIN_EFFECT), key=lambda w: (-telling(w), w))[:VOCABULARY]
-    terms += sorted({t for group in IDENTITY_TERMS for t in group} - set(terms))
+    y = labels.astype(float)
     column = {w: i for i, w in enumerate(terms)}
-
-    def matrix(sets: list[tuple[str, ...]]) -> tuple[np.ndarray, np.ndarray]:
-        """Row and column of every word that the model knows."""
-        found = [[column[w] for w in words if w in column] for words in sets]
-        return np.repeat(np.arange(len(sets)), [len(f) for f in found]), np.array([c for f in found for c in f], dtype=np.int64)
-
-    rows, cols = matrix(sets)
-    named = [words for words in sets if swapped(set(words)) != set(words)]
-    plain, other = matrix(named), matrix([tuple(swapped(set(words))) for words in named])
+    following = np.arange(len(terms))
+    for group in IDENTITY_TERMS:
+        for i, term in enumerate(group):
+            following[column[term]] = column[group[(i + 1) % len(group)]]
+
+    def matrix(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Row and column of every word."""
+        sizes = [len(d) for d in documents]
+        return np.repeat(np.arange(len(sizes)), sizes), np.concatenate([*documents, np.empty(0, np.int64)]).astype(np.int64)
+
+    rows, cols = matrix(documents)
+    named = [d for d in documents if (following[d] != d).any()]
+    plain, other = matrix(named), matrix([following[d] for d in named])
+    share = (y.sum() + 0.5) / (len(y) + 1)
     weights, bias = np.zeros(len(terms)), float(np.log(share / (1 - share)))
     logistic = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
     output = lambda where, size: logistic(bias + np.bincount(where[0], weights[where[1]], size))
     back = lambda where, errors: np.bincount(where[1], errors[where[0]], len(terms))
-    importance = np.where(y == 1, 0.5 / n[1], 0.5 / n[0])  # both labels weigh the same
+    importance = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())  # both labels weigh the same
     memory, bias_memory = np.full(len(terms), 1e-8), 1e-8
     for _ in range(steps):
         error = (output((rows, cols), len(y)) - y) * importance
@@ -125,19 +106,45 @@ def fit_toxicity(texts: list[str | None], labels: list[int], balance: float = 1.
     return ToxicityModel({w: float(x) for w, x in zip(terms, weights) if abs(x) > 1e-6}, float(bias))
 
 
+def telling_words(rows: DataFrame, clean: int, toxic: int) -> list[str]:
+    """At most VOCABULARY words of ``rows`` whose share differs most between its ``clean`` and ``toxic`` documents."""
+    p = (F.col("a") + F.col("b")) / (clean + toxic)
+    error = F.sqrt(F.greatest(p * (1 - p), F.lit(1e-9)) * (1 / clean + 1 / toxic))
+    counts = rows.select("y", F.explode("words").alias("word")).groupBy("word").agg(F.sum(1 - F.col("y")).alias("a"), F.sum("y").alias("b"))
+    effect = counts.where(F.col("a") + F.col("b") >= MIN_DOCS).select("word", (F.abs(F.col("a") / clean - F.col("b") / toxic) / error).alias("effect"))
+    return [r.word for r in effect.where(F.col("effect") >= MIN_EFFECT).orderBy(F.desc("effect"), "word").limit(VOCABULARY).collect()]
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic") -> ToxicityModel:
+                   label_col: str = "toxic", balance: float = 1.0) -> ToxicityModel:
     """Model from at most TRAINING_ROWS labelled documents; rows without a label or text are not used.
 
-    Only the words of the sampled documents reach the driver.
+    Spark counts and picks the words.  The driver gets only the numbers of
+    the picked words that each sampled document holds.  Without a text of
+    either label, every score is the share of toxic labels.
     """
+    ship_code(docs.sparkSession)
     marked = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("y"))
     sample = marked.orderBy(F.xxhash64("id"), "id", "y").limit(TRAINING_ROWS)
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
-    rows = texts.join(F.broadcast(sample), "id").select("id", "y", F.array_join(words, " ").alias("words")).toPandas()
-    rows = rows.sort_values(["id", "words", "y"])
-    return fit_toxicity(rows["words"].tolist(), rows["y"].tolist())
+    rows = stored_step(texts.join(F.broadcast(sample), "id").select("id", "y", words.alias("words")), "labelled-words")
+    sizes = {r.y: r["count"] for r in rows.groupBy("y").count().collect()}
+    clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
+    if not clean or not toxic:
+        return ToxicityModel({}, float(np.log((toxic + 0.5) / (clean + 0.5))))
+    terms = telling_words(rows, clean, toxic)
+    terms += sorted({t for group in IDENTITY_TERMS for t in group} - set(terms))
+    places = rows.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(terms)})
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = [sorted(places.value[w] for w in words if w in places.value) for words in batch["words"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["y"], pa.array(known, pa.list_(pa.int32()))], ["id", "y", "known"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    found = rows.mapInArrow(numbered, f"id {kind}, y int, known array<int>").orderBy("id", "y", "known").select("y", "known").toPandas()
+    return fit_weights(terms, found["known"].tolist(), found["y"].to_numpy(), balance)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
