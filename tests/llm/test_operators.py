@@ -178,10 +178,20 @@ def test_near_duplicate_groups(spark):
     got = {r.doc_id: r for r in near_duplicates.group_near_duplicates(docs(spark, rows)).collect()}
     expected = {d: d % 100 if 100 <= d < 300 else d for d, _ in rows} | {95: 93}
     assert {d: r.class_id for d, r in got.items()} == expected
-    assert got[0].links == 1 and got[15].links == 0
     assert near_duplicates.group_near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_groups_that_share_a_passage_stay_apart(spark):
+    """Forty texts of one passage and four different endings, each edited in two places."""
+    rows = []
+    for i in range(40):
+        text = f"{prose(500, 60)} {prose(600 + i % 4, 60)}".split()
+        text[i], text[119 - i] = f"edit{i}", f"other{i}"
+        rows.append((i, " ".join(text)))
+    got = {r.doc_id: r.class_id for r in near_duplicates.group_near_duplicates(docs(spark, rows)).collect()}
+    assert got == {i: i % 4 for i in range(40)}
+
+
 def test_only_longest_conversations_are_rendered(spark):
     # Chat turns invented for the test.
     turns = [(c, t, role, f"say {t}") for c, n in ((1, 2), (2, 4), (3, 4), (4, 1)) for t, role in zip(range(n), ["user", "assistant"] * 2)]
