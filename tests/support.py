@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-RAW_TABLES = ("invoice_lines", "product_catalog", "customer_master", "customer_updates")
+RAW_TABLES = ("invoice_lines", "product_catalog", "customer_master", "customer_updates", "price_updates")
 
 
 def data_dir(name: str) -> str:
