@@ -129,7 +129,6 @@ def removed_by_hand(rows, min_words):
                     if run in seen:
                         gone.setdefault(doc, set()).update(range(full[a], full[b] + 1))
                     seen.add(run)
-                    break
     return gone
 
 
@@ -148,6 +147,13 @@ def test_repeated_runs_equal_brute_force(spark):
     assert line_runs.delete_repeated_runs(docs(spark, [])).count() == 0
 
 
+def test_short_last_lines_of_a_repeated_passage_go_too(spark):
+    passage = f"{prose(1, 60)}\n\n{prose(2, 30)}\n{prose(3, 5)}"
+    rows = [(1, passage), (2, f"{prose(4, 7)}\n{passage}\n{prose(5, 7)}"), (3, passage)]
+    got = {x.doc_id: x.text for x in line_runs.delete_repeated_runs(docs(spark, rows)).collect()}
+    assert got == {1: passage, 2: f"{prose(4, 7)}\n{prose(5, 7)}", 3: ""}
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -234,8 +240,8 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
     item = prose(500, 30)
-    # One document each: clean, copied, contaminated, without letters.
-    rows = [(1, prose(1, 90)), (2, prose(2, 90)), (3, prose(1, 90)), (4, f"{prose(4, 80)} {item}"), (5, "12 34")]
+    # One document each: clean, copied, contaminated, without letters; the last is a copy with blank lines.
+    rows = [(1, prose(1, 90)), (2, prose(2, 90)), (3, prose(1, 90)), (4, f"{prose(4, 80)} {item}"), (5, "12 34"), (6, f"{prose(1, 90)}\n\n\n")]
     table = spark.createDataFrame([(d, t, "en", "s", len(t)) for d, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     table.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -7,9 +7,11 @@ pairs of ranks.  Suffixes that agree in their first lines stand together
 there, as an interval with that common prefix.  In each interval the earliest
 run stays and the lines of all later ones are deleted.
 
-Only runs that occur twice stay in play, and a run is followed no further
-than it takes to hold enough words, so that the number of rounds is the
-logarithm of ``min_words`` at most.
+Only runs that occur twice stay in play.  Long ones need not be followed to
+their end: each of their lines is also in a shorter repeated run, one that
+would lack words without its first or without its last line.  These are all
+compared, so whole passages go, and the number of rounds is the logarithm of
+``min_words`` at most.
 """
 
 from __future__ import annotations
@@ -31,26 +33,25 @@ from tillroll.sources.tables import read_table
 def _line_rows(min_words: int):
     """Function over batches that yields every non-blank line.
 
-    ``length`` is how many lines from here on hold ``min_words`` words (0 if
-    the text ends before), ``first`` and ``last`` are their places among all
-    lines of the text.
+    The runs to compare from here on have ``shortest`` to ``longest`` lines:
+    the shortest that holds ``min_words`` words (0 if the text ends before),
+    and all longer ones that would lack words without this line.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            columns: list[list] = [[], [], [], [], [], []]
+            columns: list[list] = [[], [], [], [], []]
             for doc, text in zip(batch["doc"].to_pylist(), batch["text"].to_pylist()):
-                lines = [(i, line.split()) for i, line in enumerate((text or "").split("\n"))]
-                lines = [(i, words) for i, words in lines if words]
-                total = np.cumsum([0, *(len(words) for _, words in lines)])
+                lines = [words for words in map(str.split, (text or "").split("\n")) if words]
+                total = np.cumsum([0, *map(len, lines)])
                 ends = np.searchsorted(total, total[:-1] + min_words)
-                for place, ((i, words), end) in enumerate(zip(lines, ends)):
+                last_ends = np.maximum(ends, np.append(ends[1:], len(lines) + 1) - 1)
+                for place, (words, end, last_end) in enumerate(zip(lines, ends, last_ends)):
                     enough = end <= len(lines)
                     hashed = xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)
-                    last = lines[end - 1][0] if enough else i
-                    for column, value in zip(columns, (doc, place, hashed, end - place if enough else 0, i, last)):
+                    for column, value in zip(columns, (doc, place, hashed, end - place if enough else 0, last_end - place if enough else 0)):
                         column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "place", "rank", "length", "first", "last"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "place", "rank", "shortest", "longest"])
 
     return read
 
@@ -61,13 +62,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, removed = [], []
         for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
             runs: list[list[int]] = []
-            for first, last in sorted((s["first"], s["last"]) for s in spans or ()):
+            lines = text.split("\n") if spans else []
+            filled = [i for i, line in enumerate(lines) if line.strip()]
+            for first, last in sorted((filled[s["place"]], filled[s["place"] + s["length"] - 1]) for s in spans or ()):
                 if runs and first <= runs[-1][1] + 1:
                     runs[-1][1] = max(runs[-1][1], last)
                 else:
                     runs.append([first, last])
             if runs:
-                lines = text.split("\n")
                 for first, last in reversed(runs):
                     del lines[first : last + 1]
                 text = "\n".join(lines)
@@ -94,25 +96,27 @@ def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), doc.alias("doc"))
     lines = stored_step(
         rows.select("doc", "text").mapInArrow(
-            _line_rows(min_words), "doc long, place long, rank long, length long, first long, last long"), "lines")
+            _line_rows(min_words), "doc long, place long, rank long, shortest long, longest long"), "lines")
     order = stored_step(rows.select("doc", "id").distinct(), "line-owners")
 
     repeated = lines.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
     suffixes = stored_step(lines.join(repeated, "rank", "left_semi").dropDuplicates(["doc", "place"]), "suffixes")
-    longest = suffixes.agg(F.max("length")).first()[0] or 0
+    longest = suffixes.agg(F.max("longest")).first()[0] or 0
 
     later, ranks, size = [], suffixes.select("doc", "place", "rank"), 1
     while size <= longest:
         # Runs of size to 2 * size - 1 lines are named by the ranks of their first and last ``size`` lines.
         ends = ranks.select("doc", (F.col("place")).alias("end"), F.col("rank").alias("end_rank"))
         runs = (
-            suffixes.drop("rank").where(F.col("length").between(size, 2 * size - 1)).join(ranks, ["doc", "place"])
+            suffixes.where((F.col("shortest") > 0) & (F.col("shortest") < 2 * size) & (F.col("longest") >= size))
+            .select("doc", "place", F.explode(F.sequence(F.greatest("shortest", F.lit(size)), F.least("longest", F.lit(2 * size - 1)))).alias("length"))
+            .join(ranks, ["doc", "place"])
             .withColumn("end", F.col("place") + F.col("length") - size).join(ends, ["doc", "end"]).join(order, "doc")
             .withColumn("at", F.struct("id", "doc", "place"))
         )
         interval = ["length", "rank", "end_rank"]
         earliest = runs.groupBy(*interval).agg(F.min("at").alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
-        later.append(stored_step(runs.join(earliest, interval).where("at > earliest").select("doc", "first", "last"), "later-runs"))
+        later.append(stored_step(runs.join(earliest, interval).where("at > earliest").select("doc", "place", "length"), "later-runs"))
 
         if 2 * size <= longest:
             following = ranks.select("doc", (F.col("place") - size).alias("place"), F.col("rank").alias("next"))
@@ -127,8 +131,8 @@ def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     for part in later:
         spans = part if spans is None else spans.unionByName(part)
     if spans is None:
-        spans = suffixes.select("doc", "first", "last").where("false")
-    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+        spans = suffixes.select("doc", "place", F.col("longest").alias("length")).where("false")
+    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("place", "length")).alias("spans"))
     rest = [c for c in docs.columns if c not in (text_col, "removed")]
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest"), F.col(text_col).alias("text"), doc.alias("doc"))
     kind = whole.schema["rest"].dataType.simpleString()
