@@ -198,6 +198,29 @@ def test_groups_that_share_a_passage_stay_apart(spark):
     assert got == {i: i % 4 for i in range(40)}
 
 
+def test_near_copies_are_found_among_many_texts_with_one_passage(spark):
+    """Two versions each of fifty texts; only the passage that all have in common is free of edits."""
+    rows = []
+    for i in range(50):
+        own = prose(700 + i, 60).split()
+        edited = [f"edit{i}" if k % 4 == 0 else word for k, word in enumerate(own)]
+        rows += [(i, " ".join([prose(699, 140), *own])), (100 + i, " ".join([prose(699, 140), *edited]))]
+    for part in (rows, rows[:20]):
+        got = {r.doc_id: r.class_id for r in near_duplicates.group_near_duplicates(docs(spark, part)).collect()}
+        assert got == {d: d % 100 for d, _ in part}
+
+
+def test_similar_texts_share_a_rare_word():
+    r = random.Random(4)
+    counts = near_duplicates.np.array([r.randrange(50) for _ in range(9)])
+    for _ in range(2000):
+        a = [r.randrange(9) for _ in range(r.randrange(5, 25))]
+        b = [r.randrange(9) if r.random() < 0.15 else x for x in a if r.random() > 0.05] or [0]
+        if edit_distance(a, b) <= int(0.2 * max(len(a), len(b)) + 1e-9):
+            x, y = (set(near_duplicates.rare_words(near_duplicates.np.array(t, "uint16"), counts, 0.8).tolist()) for t in (a, b))
+            assert x & y
+
+
 def test_only_longest_conversations_are_rendered(spark):
     # Chat turns invented for the test.
     turns = [(c, t, role, f"say {t}") for c, n in ((1, 2), (2, 4), (3, 4), (4, 1)) for t, role in zip(range(n), ["user", "assistant"] * 2)]
