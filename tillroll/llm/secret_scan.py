@@ -4,7 +4,10 @@ Known forms (assignments, access keys, hex keys) are always reported.  Other
 long random-looking tokens are only worth reporting when they belong to one
 owner: a token that many owners carry is an example copied from a manual.
 So every candidate's hash is counted over the whole corpus, by distinct
-repository and owner, before the unknown tokens are judged.
+repository and owner, before the unknown tokens are judged.  Owners alone
+decide: one owner's credential often stands in many of their repositories,
+and is no less live for it.  The number of repositories tells how far it
+has spread.
 """
 
 from __future__ import annotations
