@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources.store import stored_step
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in the given order."""
@@ -32,3 +34,22 @@ def top_n_per_group(df: DataFrame, partition: Sequence[str], order: Sequence[Col
     """The first ``n`` rows of every group, numbered from 1 in ``rank_col``."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], number_col: str) -> DataFrame:
+    """``df`` with its rows numbered from 1 in the given order.
+
+    No task sorts the whole table: rows are dealt into ranges of the order,
+    and each range is numbered after all rows of the ranges before it.  Rows
+    that tie in ``order`` share a range and are numbered in any order, so end
+    it with a column that tells rows apart.
+    """
+    ranged = stored_step(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = ranged.groupBy("_range").count().select(  # one row for each partition
+        "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
+    within = Window.partitionBy("_range").orderBy(*order)
+    return (
+        ranged.withColumn(number_col, F.row_number().over(within)).join(F.broadcast(firsts), "_range")
+        .withColumn(number_col, F.col(number_col) + F.col("_first")).drop("_range", "_first")
+    )
