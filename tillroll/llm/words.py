@@ -23,6 +23,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 _IN_WORD = np.zeros(256, dtype=bool)
 _IN_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -50,10 +51,23 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words from entry i up to entry i + 1.  NULL texts have no words.
     """
     texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    texts = pc.replace_substring_regex(texts, pattern=r"[^\x00-\x7F\pL\pM\pN]+", replacement=" ")
+    return _hashed(*_bytes(pc.replace_substring_regex(texts, pattern=r"[^\x00-\x7F\pL\pM\pN]+", replacement=" ")))
+
+
+def ascii_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``words``, but every character outside ASCII belongs to a word, and only A to Z are compared in lower case."""
+    data, borders = _bytes(pc.fill_null(texts.cast(pa.large_string()), ""))
+    return _hashed(_LOWER[data], borders)
+
+
+def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of ``texts``, and where each text begins."""
     borders = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[borders[0] : borders[-1]]
-    borders = borders - borders[0]
+    return data, borders - borders[0]
+
+
+def _hashed(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = _IN_WORD[data]
     before = np.zeros(len(data), dtype=bool)
     before[1:] = inside[:-1]
