@@ -4,8 +4,8 @@ Every write goes to a new folder ``<table>/v<time>-<id>``; readers
 take the newest snapshot that finished (has ``_SUCCESS``).  Nothing is
 overwritten in place, so a job may read a table and write its next version
 in the same run, a failed write never damages the previous version, and
-no job deletes a path it was handed.  Old snapshots stay until an operator
-prunes them.
+no job deletes a path it was handed.  Old snapshots stay, except those that
+a run published itself and no longer needs (:class:`Publication`).
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillroll.settings import fresh_folder
+from tillroll.sources.csv import RAW_READ_OPTIONS, RAW_TEXT_OPTIONS
 
 #: No ``=`` here: Spark would take the versions for partitions and read all of them at once.
 SNAPSHOT_PREFIX = "v"
@@ -85,23 +86,22 @@ def read_parquet(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def exists(spark: SparkSession, table: str) -> bool:
-    return latest_snapshot(spark, table) is not None
+def read_every(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of all complete snapshots, for a table whose snapshots add to each other."""
+    names = _complete_snapshots(spark, table)
+    if not names:
+        raise FileNotFoundError(f"no stored snapshot under {table}")
+    return spark.read.parquet(*(f"{table.rstrip('/')}/{n}" for n in names))
 
 
-#: CSV options that keep raw text exactly: header, outer spaces, quotes.
-RAW_CSV_OPTIONS = {
-    "header": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "escape": '"',
-}
+def exists(spark: SparkSession, table: str) -> bool:
+    return latest_snapshot(spark, table) is not None
 
 
 def write_csv(df: DataFrame, table: str, label: str = "") -> str:
     """Write ``df`` as the next CSV snapshot of ``table`` (header, raw spacing)."""
     path = new_snapshot_path(table, label)
-    df.write.mode("errorifexists").options(**RAW_CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**RAW_TEXT_OPTIONS).csv(path)
     return path
 
 
@@ -110,7 +110,41 @@ def read_csv(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame
     path = latest_snapshot(spark, table)
     if path is None:
         raise FileNotFoundError(f"no stored snapshot under {table}")
-    return spark.read.schema(schema).options(**RAW_CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**RAW_READ_OPTIONS).csv(path)
+
+
+class Publication:
+    """Versions of one table that this run publishes, and may remove again.
+
+    Each version is stored whole beside the earlier ones.  Versions made by
+    others, or by an earlier run, are never removed.
+    """
+
+    def __init__(self, spark: SparkSession, table: str):
+        self.spark, self.table = spark, table
+        self._own: list[str] = []
+
+    def publish(self, df: DataFrame, label: str) -> str:
+        """Store ``df`` as the newest version; readers see it once it is complete."""
+        self._own.append(write_parquet(df, self.table, label=label, files=1))
+        return self._own[-1]
+
+    def versions(self) -> dict[str, str]:
+        """Label and path of all complete versions, oldest first."""
+        names = _complete_snapshots(self.spark, self.table)
+        return {n.split("-", 2)[2]: f"{self.table.rstrip('/')}/{n}" for n in names if n.count("-") >= 2}
+
+    def prune(self, keep: int) -> list[str]:
+        """Remove this run's versions that are older than the ``keep`` newest; returns their paths."""
+        if keep < 1:
+            raise ValueError("the newest version must stay readable")
+        newest = set([*self.versions().values()][-keep:])
+        old = [p for p in self._own if p not in newest]
+        for path in old:
+            fs, folder, _ = _fs(self.spark, path)
+            fs.delete(folder, True)
+        self._own = [p for p in self._own if p in newest]
+        return old
 
 
 def stored_step(df: DataFrame, name: str) -> DataFrame:
