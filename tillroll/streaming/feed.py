@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.operators.conform import type_order_lines
 from tillroll.settings import ship_code, use_utc
+from tillroll.sources.csv import RAW_READ_OPTIONS, RAW_TEXT_OPTIONS
 
 #: One drop file: the raw order-line text plus the delivery time of each line.
 DROP_FILE_SCHEMA = T.StructType([
@@ -25,13 +26,8 @@ DROP_FILE_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType(), True),
 ])
 
-DROP_CSV_OPTIONS = {
-    "header": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "escape": '"',
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+DROP_WRITE_OPTIONS = RAW_TEXT_OPTIONS | _TIMES
 
 
 def order_drops(spark: SparkSession, root: str, files_per_trigger: int = 100) -> DataFrame:
@@ -40,7 +36,7 @@ def order_drops(spark: SparkSession, root: str, files_per_trigger: int = 100) ->
     ship_code(spark)
     return (
         spark.readStream.schema(DROP_FILE_SCHEMA)
-        .options(**DROP_CSV_OPTIONS)
+        .options(**RAW_READ_OPTIONS, **_TIMES)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("maxFileAge", "36500d")
         .csv(root)
