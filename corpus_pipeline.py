@@ -34,9 +34,11 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that stood in an earlier one; those with nothing left go."""
-    cut = delete_repeated_runs(docs)
+    own = "_own_removed"
+    cut = delete_repeated_runs(docs.withColumnRenamed("removed", own))
     emptied = (F.size("removed") > 0) & ~F.col("text").rlike(r"(?U)\S")
-    return cut.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    kept = cut.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(*(F.col(own).alias(c) if c == "removed" else c for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

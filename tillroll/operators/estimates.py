@@ -17,7 +17,7 @@ SKETCH_SIZE = 14
 
 def distinct_count_estimate(df: DataFrame, keys: Sequence[str], value: str, alias: str = "estimate") -> DataFrame:
     """Estimated distinct non-NULL ``value`` per group, exact for small groups, within about 1% for others."""
-    sketch = F.theta_sketch_agg(value, SKETCH_SIZE)
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), F.col(value).cast("string")), SKETCH_SIZE)  # sketches pass over empty text
     return df.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).cast("double").alias(alias))
 
 
