@@ -14,6 +14,7 @@ same way wherever and whenever it is processed.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator, Sequence
@@ -36,8 +37,10 @@ SPACE = "▁"
 WORD = re.compile(r" *[^ ]+| +")
 #: Log weight of a character spelled in bytes; that is done only where no piece fits.
 BYTE_WEIGHT = -20.0
-#: Distinct words whose lattices a task remembers.
-KNOWN_WORDS = 120_000
+#: Characters of distinct words whose lattices a task remembers.
+KNOWN_CHARS = 1_000_000
+#: Positions that share a step of the forward pass; fewer are summed one by one.
+FEW_NODES = 16
 #: Bytes of text sampled at once, and rows decoded at once.
 SAMPLED_BYTES, DECODED_ROWS = 1 << 20, 200
 
@@ -134,13 +137,15 @@ class Pieces:
         count = np.diff(first, append=len(end))
         total, share = np.zeros(len(codes)), np.empty(len(end))
         steps = np.searchsorted(depth[first], np.arange(1, lengths.max() + 2))
-        for a, b in zip(steps, steps[1:]):  # nodes at the same depth of their words
+        few = int(np.argmax(np.append(np.diff(steps), 0) < FEW_NODES))  # no later step has more nodes
+        for a, b in zip(steps[:few], steps[1 : few + 1]):  # nodes at the same depth of their words
             edges = slice(first[a], first[b] if b < len(first) else len(end))
             ways = np.where(offset[start[edges]] > 0, total[start[edges] - 1], 0) + weight[edges]
             own = first[a:b] - first[a]
             most = np.maximum.reduceat(ways, own)
             total[end[first[a:b]]] = sums = most + np.log(np.add.reduceat(np.exp(ways - np.repeat(most, count[a:b])), own))
             share[edges] = np.exp(ways - np.repeat(sums, count[a:b]))
+        self._sum_singly(first[steps[few] :], offset, total, share, start, weight, end)
         running = np.cumsum(share)
         running -= np.repeat(running[first] - share[first], count)
         node = np.empty(len(codes), np.int64)
@@ -151,11 +156,28 @@ class Pieces:
             known = getattr(self, name)
             setattr(self, name, np.concatenate([known, values.astype(known.dtype)]))
 
+    @staticmethod
+    def _sum_singly(first: np.ndarray, offset: np.ndarray, total: np.ndarray, share: np.ndarray, start: np.ndarray,
+                    weight: np.ndarray, end: np.ndarray) -> None:
+        """The forward pass for the deep positions of a few long words, which begin at the edges ``first``."""
+        if not len(first):
+            return
+        low = int(first[0])
+        before = np.where(offset[start[low:]] > 0, start[low:] - 1, -1).tolist()
+        sums, weights, ends = total.tolist(), weight[low:].tolist(), end[first].tolist()
+        shares, borders = [], [*(first - low).tolist(), len(weights)]
+        for node, a, b in zip(ends, borders, borders[1:]):
+            ways = [(sums[p] if p >= 0 else 0.0) + w for p, w in zip(before[a:b], weights[a:b])]
+            most = max(ways)
+            sums[node] = whole = most + math.log(sum(math.exp(w - most) for w in ways))
+            shares += [math.exp(w - whole) for w in ways]
+        share[low:] = shares
+
     def sample(self, texts: Sequence[str], keys: np.ndarray) -> list[np.ndarray]:
         """One segmentation of each text, drawn by its key."""
         split = [WORD.findall(t) for t in texts]
         counts = np.array([len(s) for s in split], dtype=np.int64)
-        if len(self.number) > KNOWN_WORDS:
+        if len(self.node) > KNOWN_CHARS:
             self._forget()
         known, number = len(self.number), self.number
         word = np.fromiter((number.setdefault(w, len(number)) for w in chain.from_iterable(split)), np.int64, int(counts.sum()))
@@ -166,7 +188,7 @@ class Pieces:
         place = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
         seeds = mixed(np.repeat(keys, counts) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         active, at, drawn = np.arange(len(word)), self.lengths[word], []
-        while len(active):
+        while len(active) >= FEW_NODES:
             node = self.node[self.base[word[active]] + at - 1]
             chance = (mixed(seeds[active] + np.uint64(len(drawn))) >> np.uint64(11)) * 2.0**-53
             edge, last = self.first[node], self.last[node]
@@ -177,16 +199,34 @@ class Pieces:
             drawn.append((active, self.pieces[edge]))
             at = at - self.sizes[edge]
             active, at = active[at > 0], at[at > 0]
+        rest = {int(w): self._draw_singly(int(word[w]), int(a), seeds[w], len(drawn)) for w, a in zip(active, at)}
         taken = np.zeros(len(word), np.int64)
         for active, _ in drawn:
             taken[active] += 1
+        for w, found in rest.items():
+            taken[w] += len(found)
         ends = np.cumsum(taken)
         out = np.empty(int(taken.sum()), np.int32)
         for step, (active, piece) in enumerate(drawn):
             out[ends[active] - 1 - step] = piece
+        for w, found in rest.items():  # these stand before the pieces drawn for all words together
+            out[ends[w] - taken[w] : ends[w] - taken[w] + len(found)] = found[::-1]
         borders = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
         return [self._spelled(out[a:b]) for a, b in zip(borders, borders[1:])]
 
+    def _draw_singly(self, word: int, at: int, seed: np.uint64, step: int) -> list[int]:
+        """The pieces of the first ``at`` characters of a word, last piece first, after ``step`` draws."""
+        chances = ((mixed(seed + np.arange(step, step + at, dtype=np.uint64)) >> np.uint64(11)) * 2.0**-53).tolist()
+        found, base = [], int(self.base[word])
+        while at:
+            node = self.node[base + at - 1]
+            edge, last = int(self.first[node]), int(self.last[node])
+            while edge < last and self.sums[edge] <= chances[len(found)]:
+                edge += 1
+            found.append(int(self.pieces[edge]))
+            at -= int(self.sizes[edge])
+        return found
+
     def _spelled(self, ids: np.ndarray) -> np.ndarray:
         """``ids`` with the bytes of characters that have no piece."""
         if not len(ids) or ids.min() >= 0:
@@ -220,11 +260,14 @@ def encode_sampled(docs: DataFrame, model: str, id_col: str = "doc_id", text_col
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _loaded(SparkFiles.get(name), temperature)
-        for batch in slices(batches, "text", SAMPLED_BYTES):
-            texts = batch["text"].to_pylist()
-            ids = pieces.sample([t or "" for t in texts], batch["key"].to_numpy().view(np.uint64))
-            found = pa.array([None if t is None else i for t, i in zip(texts, ids)], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["id"], found], ["id", "pieces"])
+        try:
+            for batch in slices(batches, "text", SAMPLED_BYTES):
+                texts = batch["text"].to_pylist()
+                ids = pieces.sample([t or "" for t in texts], batch["key"].to_numpy().view(np.uint64))
+                found = pa.array([None if t is None else i for t, i in zip(texts, ids)], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch["id"], found], ["id", "pieces"])
+        finally:
+            pieces._forget()  # Spark keeps the process for other tasks
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(encode, f"id {kind}, pieces array<int>").withColumnRenamed("id", id_col)
