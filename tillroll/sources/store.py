@@ -156,4 +156,12 @@ def stored_step(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_folder(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored.step_folder = path
+    return stored
+
+
+def discard_step(stored: DataFrame) -> None:
+    """Remove the files of a stored step that no later plan reads."""
+    fs, folder, _ = _fs(stored.sparkSession, stored.step_folder)
+    fs.delete(folder, True)
