@@ -24,6 +24,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -42,8 +43,8 @@ from tillroll.sources.store import stored_step
 from tillroll.sources.tables import read_table
 
 SPACE = "▁"
-#: A single space between visible characters.  U+180E counts as white space in older Unicode versions.
-BORDER = re.compile(r"(?<=[^\s\u180e]) (?=[^\s\u180e])")
+#: A single space between visible characters.
+BORDER = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of a long text that are split into words at once, and words whose groups are hashed at once.
 PART_CHARS, PART_WORDS = 1 << 20, 1 << 17
 #: Characters of distinct words that a task remembers, and that it encodes at once.
@@ -71,6 +72,13 @@ class Vocabularies:
             raise ValueError("the model has pieces that span several words")
         self.second_bytes = {i: bytes([int(n[1:-1], 16)]) if self.second.is_byte(i) else n.replace(SPACE, " ").encode()
                              for i, n in enumerate(names)}
+        self.bytes = (self.first_bytes, self.second_bytes)
+        self.sizes, self.names = [], []
+        for value, end in zip(self.bytes, "|;"):
+            count = max(value) + 1
+            self.sizes.append(np.array([len(value.get(i, b"")) for i in range(count)]))
+            #: Each id as it is written within a group, and at the end of its side of the group.
+            self.names.append(np.array([[f"{i}{mark}" for i in range(count)] for mark in f",{end}"], object))
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of each text in both vocabularies; texts begin with the space that stands before a word."""
@@ -97,7 +105,7 @@ class Words(dict):
         number = self[word] = len(self)
         self.new.append(word)
         self.chars += len(word) + 50
-        self.edged.append(not word or any(c.isspace() or c == "\u180e" for c in (word[0], word[-1])))
+        self.edged.append(not word or word.strip() != word)
         return number
 
     def numbers(self, text: str, exact: bool) -> np.ndarray:
@@ -126,22 +134,20 @@ class Words(dict):
         self.new = []
 
     def _link(self, words: list[str]) -> None:
-        sides, spelled = self.vocabularies.encode(words), []
-        values = (self.vocabularies.first_bytes, self.vocabularies.second_bytes)
-        for i, word in enumerate(words):
-            whole = word.encode()
-            right = all(b"".join(map(value.__getitem__, side[i])) == whole for side, value in zip(sides, values))
-            spelled.append(right)
-            if not right:
-                sides[0][i], sides[1][i] = [], []
-        ids, ends, counts = [], [], []
-        for side, value in zip(sides, values):
-            ids.append(np.array([i for s in side for i in s], np.int64))
-            ends.append(np.cumsum([len(value[i]) for i in ids[-1].tolist()], dtype=np.int64))
-            counts.append(np.array([len(s) for s in side], np.int64))
-        common = np.intersect1d(*ends)
+        sides, whole = self.vocabularies.encode(words), [w.encode() for w in words]
+        spelled = np.ones(len(words), bool)
+        for side, value in zip(sides, self.vocabularies.bytes):
+            if b"".join(map(value.__getitem__, chain.from_iterable(side))) != b"".join(whole):
+                spelled &= [b"".join(map(value.__getitem__, ids)) == w for ids, w in zip(side, whole)]
+        for i in np.flatnonzero(~spelled).tolist():
+            sides[0][i], sides[1][i] = [], []
+        counts = [np.array([len(s) for s in side], np.int64) for side in sides]
+        ids = [np.fromiter(chain.from_iterable(side), np.int64, int(c.sum())) for side, c in zip(sides, counts)]
+        ends = [np.cumsum(size[i]) for size, i in zip(self.vocabularies.sizes, ids)]
+        every = np.sort(np.concatenate(ends), kind="stable")
+        again = np.diff(every, prepend=0) == 0
+        common, every = every[again], every[~again]
         # Between two neighbouring ends of either side lies exactly one linked pair.
-        every = np.union1d(*ends)
         links = ids[0][np.searchsorted(ends[0], every)] * SECOND_IDS + ids[1][np.searchsorted(ends[1], every)]
         borders = [np.concatenate([[0], np.cumsum(c)]) for c in counts]
         last = np.where(counts[0] > 0, np.concatenate([[0], ends[0]])[borders[0][1:]], 0)
@@ -150,13 +156,12 @@ class Words(dict):
 
         # Spell the groups: first ids, a bar, second ids, a semicolon.
         group = [np.searchsorted(common, e) for e in ends]
-        closes = [np.diff(g, append=-1) != 0 for g in group]
-        names = [[f"{i}{end if c else ','}" for i, c in zip(own.tolist(), close.tolist())] for own, close, end in zip(ids, closes, "|;")]
+        names = [name[(np.diff(g, append=-1) != 0).astype(int), i] for name, g, i in zip(self.vocabularies.names, group, ids)]
         order = np.argsort(np.concatenate([group[0] * 2, group[1] * 2 + 1]), kind="stable")
-        names = np.array([*names[0], *names[1]], object)[order].tolist()
+        names = np.concatenate(names)[order].tolist()
         cuts = borders[0] + borders[1]
         self.groups += ["".join(names[a:b])[:-1].encode() for a, b in zip(cuts, cuts[1:])]
-        self.facts = np.concatenate([self.facts, np.stack([*counts, *within, np.array(spelled, np.int64)], axis=1)])
+        self.facts = np.concatenate([self.facts, np.stack([*counts, *within, spelled], axis=1)])
         self.starts = np.concatenate([self.starts, np.cumsum(within[1]) - within[1] + len(self.links)])
         self.links = np.concatenate([self.links, links])
 
