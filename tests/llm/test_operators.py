@@ -100,20 +100,33 @@ def test_swapped_terms_keep_group_names_harmless(spark):
     assert toxicity.learn_toxicity(df, marks.where("false")).score("vile") == 0.5
 
 
-def test_items_are_found_in_long_documents(spark):
-    items = [(i, prose(1000 + i, n)) for i, n in enumerate((6, 12, 30, 75, 160))] + [(8, "too short"), (9, None), (10, prose(1001, 12))]
+def test_found_items_equal_a_search_of_whole_documents(spark):
+    items = [(i, prose(1000 + i, n)) for i, n in enumerate((6, 12, 30, 75, 160, 60))]
+    items += [(8, "Too short"), (9, None), (10, items[1][1].upper()), (11, "quince"), (12, "")]
     rows = [(i, f"{prose(i, 700)}\n{text.upper()}, {prose(i + 50, 900)}") for i, text in items[:5]]
-    rows += [(20, prose(77, 3000)), (21, prose(5, 40) + " " + " ".join(prose(1004, 160).split()[:60])), *ODD, rows[0]]
+    parts = items[5][1].split()
+    rows += [(20, prose(77, 3000)), (21, prose(5, 40) + " " + " ".join(items[4][1].split()[:60])), (22, f"{prose(6, 90)} too, short! quince"),
+             (23, " ".join([*parts[:30], prose(7, 100), *parts[30:]])), *ODD, rows[0]]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
-    got = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs(spark, rows), benchmark).collect()}
 
-    def grams(text):
+    def grams(text, size):
         words = re.findall(r"\w+", (text or "").lower())
-        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
-
-    expected = {(d, i) for d, t in rows for i, x in items[:5] if len(grams(x) & grams(t)) >= 0.8 * len(grams(x))}
-    assert got == expected and len(expected) == 5
+        return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
+
+    expected = {}
+    for item, text in items:
+        size = min(len((text or "").split()), 5)
+        for doc, whole in rows if size else ():
+            share = len(grams(text, size) & grams(whole, size)) / len(grams(text, size))
+            if share >= 0.8:
+                expected[doc, item] = share
+    assert set(expected) == {(i, i) for i in range(5)} | {(1, 10), (22, 8), (22, 11), (23, 5)}
+    found = decontamination.find_items(docs(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.containment for r in found} == expected and len(found) == len(expected)
+    longer = decontamination.find_items(docs(spark, rows), benchmark, least_words=2).collect()
+    assert {(r.doc_id, r.item_id) for r in longer} == set(expected) - {(22, 11)}
     assert decontamination.find_items(docs(spark, rows), benchmark.where("false")).count() == 0
+    assert decontamination.find_items(docs(spark, []), benchmark).count() == 0
 
 
 def removed_by_hand(rows, min_words):
