@@ -81,6 +81,25 @@ def test_languages_are_told_apart_and_mixtures_measured(spark):
     assert {r.lang_pred for r in language_mixture.infer_languages(df, nothing).collect()} == {"und"}
 
 
+def test_language_shares_equal_a_search_of_all_proportions():
+    np = language_mixture.np
+    r = np.random.default_rng(8)
+    model = np.log(r.dirichlet(np.full(60, 0.3), 3) + 1e-6)
+    for true in ((0.7, 0.3, 0), (0.5, 0.2, 0.3), (0.1, 0, 0.9)):
+        grams = r.multinomial(20_000, np.array(true) @ np.exp(model) / (np.array(true) @ np.exp(model)).sum())
+        steps = [np.array((a, b, 50 - a - b)) / 50 for a in range(51) for b in range(51 - a)]
+        best = max(steps, key=lambda shares: np.log(shares @ np.exp(model) + 1e-300) @ grams)
+        assert np.abs(language_mixture.mixture(grams, model) - best).max() < 0.03
+
+
+def test_long_texts_have_the_trigrams_of_their_parts(monkeypatch):
+    text = prose(3, 300)
+    whole = language_mixture.trigrams(text)
+    assert whole.sum() == len(language_mixture.NOT_LETTERS.sub(" ", text))
+    monkeypatch.setattr(language_mixture, "CHARACTERS_AT_ONCE", 7)
+    assert (language_mixture.trigrams(text) == whole).all()
+
+
 def test_swapped_terms_keep_group_names_harmless(spark):
     # Labelled sentences invented for the test: one group is named mostly in bad ones.
     bad = [f"{prose(i, 5)} muslims vile" for i in range(60)]

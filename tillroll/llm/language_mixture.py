@@ -27,25 +27,28 @@ BUCKETS = 1 << 15
 UNKNOWN = "und"
 #: Overlapping trigrams repeat each character this often; their likelihood is scaled down to match.
 OVERLAP = 3
+#: Characters whose trigrams are counted together; bounds the memory for long texts.
+CHARACTERS_AT_ONCE = 1 << 20
 NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 
 
 def trigrams(text: str) -> np.ndarray:
-    """Buckets of the text's trigrams, in lower case with words parted by one space."""
-    letters = NOT_LETTERS.sub(" ", text.lower())
-    codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    mixed = (codes[:-2] * np.uint64(0x9E3779B1) + codes[1:-1]) * np.uint64(0x85EBCA77) + codes[2:]
-    return ((mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(49)).astype(np.int64)
+    """How often each bucket occurs among the text's trigrams, in lower case with words parted by one space."""
+    letters = f" {NOT_LETTERS.sub(' ', text.lower())} "
+    counts = np.zeros(BUCKETS, np.int64)
+    for start in range(0, len(letters) - 2, CHARACTERS_AT_ONCE):
+        part = letters[start : start + CHARACTERS_AT_ONCE + 2]
+        codes = np.frombuffer(part.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+        mixed = (codes[:-2] * np.uint64(0x9E3779B1) + codes[1:-1]) * np.uint64(0x85EBCA77) + codes[2:]
+        counts += np.bincount(((mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(49)).astype(np.int64), minlength=BUCKETS)
+    return counts
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[str, np.ndarray] = {}
+    totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
     for batch in slices(batches, "text"):
-        found = defaultdict(list)
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            found[lang].append(trigrams(text))
-        for lang, grams in found.items():
-            totals[lang] = totals.get(lang, 0) + np.bincount(np.concatenate(grams), minlength=BUCKETS)
+            totals[lang] += trigrams(text)
     for lang, total in totals.items():
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(seen), pa.string()), "bucket": seen, "n": total[seen]})
@@ -68,34 +71,35 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
     return langs, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _fit(likelihoods: np.ndarray, shares: np.ndarray, steps: int = 30) -> tuple[np.ndarray, float]:
+def _fit(likelihoods: np.ndarray, counts: np.ndarray, steps: int = 30) -> tuple[np.ndarray, float]:
     """Proportions by expectation maximisation, and the log likelihood there."""
+    shares = np.full(len(likelihoods), 1 / len(likelihoods))
     for _ in range(steps):
-        total = shares @ likelihoods
-        new = shares * ((likelihoods / total).sum(axis=1) / likelihoods.shape[1])
+        new = shares * (likelihoods @ (counts / (shares @ likelihoods)) / counts.sum())
         done = np.abs(new - shares).max() < 1e-3
         shares = new
         if done:
             break
-    return shares, float(np.log(shares @ likelihoods).sum())
+    return shares, float(np.log(shares @ likelihoods) @ counts)
 
 
 def mixture(grams: np.ndarray, model: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Share of every language in a text with the trigram buckets ``grams``.
+    """Share of every language in a text whose trigram buckets occur as often as ``grams`` says.
 
     Languages join in the order of their share in a mixture of all, as long
     as each raises the log likelihood by more than ``penalty`` times the log
     of the text's length.
     """
-    logs = model[:, grams]
-    likelihoods = np.exp(logs - logs.max(axis=0))
-    best, kept = int(logs.sum(axis=1).argmax()), np.zeros(len(model))
+    seen = np.flatnonzero(grams)
+    counts, logs = grams[seen].astype(float), model[:, seen]
+    likelihoods = np.exp(logs - logs.max(axis=0)).astype(float)
+    best, kept = int((logs @ counts).argmax()), np.zeros(len(model))
     kept[best] = 1
     if len(model) == 1:
         return kept
-    reached = float(np.log(np.maximum(likelihoods[best], 1e-30)).sum())
-    everything, most = _fit(likelihoods, np.full(len(model), 1 / len(model)))
-    enough = penalty * np.log(len(grams))
+    reached = float(np.log(np.maximum(likelihoods[best], 1e-30)) @ counts)
+    everything, most = _fit(likelihoods, counts)
+    enough = penalty * np.log(counts.sum())
     if (most - reached) / OVERLAP <= enough:  # no smaller mixture can be likelier than that of all
         return kept
     chosen = [best]
@@ -103,7 +107,7 @@ def mixture(grams: np.ndarray, model: np.ndarray, penalty: float = 1.0) -> np.nd
         if other == best:
             continue
         chosen.append(int(other))
-        shares, likelihood = _fit(likelihoods[chosen], np.full(len(chosen), 1 / len(chosen)))
+        shares, likelihood = _fit(likelihoods[chosen], counts)
         if (likelihood - reached) / OVERLAP <= enough:
             break
         reached = likelihood
