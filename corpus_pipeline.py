@@ -47,8 +47,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
-    return _without(docs, find_items(docs, read_table(spark, folder, "benchmark")))
+    """Documents that hold no item of the benchmark.
+
+    Items of under five words are left out: ordinary prose has them by chance.
+    """
+    return _without(docs, find_items(docs, read_table(spark, folder, "benchmark"), least_words=5))
 
 
 def training_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
