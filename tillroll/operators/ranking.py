@@ -53,3 +53,20 @@ def number_rows(df: DataFrame, order: Sequence[Column], number_col: str) -> Data
         ranged.withColumn(number_col, F.row_number().over(within)).join(F.broadcast(firsts), "_range")
         .withColumn(number_col, F.col(number_col) + F.col("_first")).drop("_range", "_first")
     )
+
+
+def total_before(df: DataFrame, key: str, value: str, total_col: str) -> DataFrame:
+    """``df`` with the sum of ``value`` over all rows whose ``key``, a whole number, is smaller; 0 if there are none.
+
+    Like :func:`number_rows`, this sums within ranges and adds what stands in
+    the ranges before, so that no task sorts the whole table.
+    """
+    ranged = stored_step(df.repartitionByRange(key).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_range").agg(F.sum(value).alias("sum")).select(  # one row for each partition
+        "_range", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("_earlier"))
+    within = Window.partitionBy("_range").orderBy(key).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.withColumn(total_col, F.coalesce(F.sum(value).over(within), F.lit(0))).join(F.broadcast(sums), "_range")
+        .withColumn(total_col, F.col(total_col) + F.col("_earlier")).drop("_range", "_earlier")
+    )
