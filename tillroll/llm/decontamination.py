@@ -87,14 +87,14 @@ def _in_table(values: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 def _windows(hashes: np.ndarray, borders: np.ndarray, levels: list[int], table: np.ndarray) -> dict[int, list[np.ndarray]]:
     """For every text with windows that may hold an item, the keys of each of these."""
-    steps, counts = [], np.diff(borders)
-    for level in range(1, max(levels, default=0) + 1):  # blocks of half a class's largest item: 1, 2, 4, ...
-        firsts, counts = _blocks(counts, 1 if level == 1 else 2)
-        steps.append((firsts, counts, np.cumsum(counts)[counts > 0] - 1))
+    steps, counts, least = {}, np.diff(borders), min(levels, default=1)
+    for level in range(least, max(levels, default=0) + 1):  # blocks of half a class's largest item, each made of two smaller ones
+        firsts, counts = _blocks(counts, 1 << (level - 1) if level == least else 2)
+        steps[level] = firsts, counts, np.cumsum(counts)[counts > 0] - 1
     hits: dict[int, list] = {level: [] for level in levels}
     for k, factor in enumerate(_FACTORS if len(hashes) else ()):
         minima = hashes * factor
-        for level, (firsts, _, last) in enumerate(steps, 1):
+        for level, (firsts, _, last) in steps.items():
             minima = np.minimum.reduceat(minima, firsts) if level > 1 else minima
             if level not in hits:
                 continue
@@ -113,7 +113,7 @@ def _windows(hashes: np.ndarray, borders: np.ndarray, levels: list[int], table:
         order = np.argsort(window, kind="stable")
         window, key = window[order], key[order]
         starts = np.flatnonzero(np.diff(window, prepend=-1))
-        row_of = np.repeat(np.arange(len(borders) - 1), steps[level - 1][1])
+        row_of = np.repeat(np.arange(len(borders) - 1), steps[level][1])
         for a, b in zip(starts, [*starts[1:], len(window)]):
             if b - a >= AGREEING:
                 out.setdefault(int(row_of[window[a]]), []).append(key[a:b].view(np.int64))
