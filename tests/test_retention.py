@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import data_dir
@@ -53,3 +54,15 @@ def test_few_lines_still_give_a_result(spark):
     one = spark.createDataFrame([("1", "A", 3, dt.datetime(2023, 1, 1), "c"), ("C2", "A", -1, None, "c"), ("3", "A", 1, None, "d")], LINES)
     assert [(r.bought, r.probability) for r in repeat_purchase_prediction(one, dt.datetime(2023, 1, 1)).collect()] == [(False, 0.0)]
     assert [tuple(r) for r in customer_lifetime_value(one, products).collect()] == [("c", 4.0, "111", None)]
+
+
+def test_customers_are_scored_in_a_session_that_observed_a_load(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    days = lambda *n: [dt.datetime(2023, 1, 1) + dt.timedelta(days=d) for d in n]
+    times = {"back": days(0, 50, 120, 200), "gone": days(0), "late": days(80, 130)}
+    lines = spark.createDataFrame([(f"{c}{i}", "A", 1, t, c) for c, ts in times.items() for i, t in enumerate(ts)], LINES)
+    got = {r.CustomerID: r for r in repeat_purchase_prediction(lines, dt.datetime(2023, 1, 1) + dt.timedelta(days=180)).collect()}
+    assert {c: r.bought for c, r in got.items()} == {"back": True, "gone": False, "late": False}
+    assert 0 <= got["gone"].probability < got["back"].probability <= 1

@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,8 +121,9 @@ def repeat_purchase_prediction(lines: DataFrame, cutoff: dt.datetime | None = No
     assemble = VectorAssembler(inputCols=[*FEATURES], outputCol="features")
     combinations = assemble.transform(past.repartition(1).sortWithinPartitions("label", *FEATURES))
     model = LogisticRegression(weightCol="customers", regParam=0.001).fit(combinations)
-    return model.transform(assemble.transform(now)).select(
-        "CustomerID", "bought", vector_to_array("probability")[1].alias("probability"))
+    # As a plain expression: the model itself carries the session along, which can't always be sent to the tasks.
+    margin = sum((F.lit(float(w)) * F.col(c) for w, c in zip(model.coefficients, FEATURES)), F.lit(model.intercept))
+    return now.select("CustomerID", "bought", (1 / (1 + F.exp(-margin))).alias("probability"))
 
 
 def run_customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
