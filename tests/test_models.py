@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tillroll.plans.customers import run_customer_rfm, run_customer_segments_kmeans
+from tillroll.plans import models
 from tillroll.plans.models import demand_forecast, purchase_strength, run_product_recommendations
 from tillroll.plans.inputs import Inputs
 from tillroll.operators.conform import prepare_order_lines
@@ -30,6 +31,16 @@ def test_recommendations_skip_owned_products(spark):
     assert ranks and all(r.k == r.n <= 10 for r in ranks)
 
 
+def test_candidates_are_new_to_the_customer_and_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(models, "CANDIDATES_A_TASK", 2)
+    items = spark.createDataFrame([("A", 0), ("B", 1), ("C", 2), ("D", 3)], "StockCode string, item int")
+    near = spark.createDataFrame([("A", "B"), ("B", "A"), ("A", "C"), ("B", "C"), ("C", "D")], "_from string, StockCode string")
+    owned = spark.createDataFrame([(7, 0), (7, 1), (8, 2), (9, 3)], "user int, item int")
+    found = models._candidates(owned, items, near, 2)
+    assert sorted(map(tuple, found.collect())) == [(7, 2), (8, 3)]
+    assert found.rdd.getNumPartitions() == 5
+
+
 def test_forecast_matches_least_squares(spark):
     # Invented weekly sales of two codes over 30 weeks.
     start = dt.datetime(2023, 1, 2, 10, 0)
