@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import grouping
 from tillroll.plans.audits import dedup_order_lines
+from tillroll.plans.estimates import stratified_sample_by_country
 
 
 @pytest.fixture
@@ -24,3 +25,12 @@ def test_distinct_lines_are_grouped_in_tasks_of_bounded_size(spark, small_tasks)
     found = dedup_order_lines(_lines(spark))
     assert found.rdd.getNumPartitions() == 11
     assert sorted((int(r.InvoiceNo), r.copies) for r in found.collect()) == [(i, 2) for i in range(50)]
+
+
+def test_sampled_lines_are_grouped_in_tasks_of_bounded_size(spark, small_tasks):
+    # 0.0 and -0.0 are one value to a grouping.
+    enriched = _lines(spark).drop("arrived_at").withColumn("Revenue", F.when(F.rand(1) < 0.5, 0.0).otherwise(F.lit(-0.0))).withColumn(
+        "Country", F.when(F.col("CustomerID") == "7", "Norland"))
+    found = stratified_sample_by_country(enriched, fraction=1.0)
+    assert found.rdd.getNumPartitions() == 11
+    assert found.count() == 100

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.typing import calendar_month, calendar_year
 from tillroll.operators.estimates import distinct_count_estimate, quantiles
+from tillroll.operators.grouping import dealt_by
 from tillroll.operators.ranking import top_k
 from tillroll.operators.star import attach_country, price_lines
 from tillroll.plans.inputs import Inputs, with_star
@@ -78,7 +79,8 @@ def stratified_sample_by_country(enriched: DataFrame, fraction: float = 0.1, see
     if per_country:
         mapping = F.create_map(*[x for kv in per_country.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
         p = F.coalesce(mapping[F.col("Country")], p)
-    copies = enriched.groupBy(*enriched.columns).agg(F.count("*").alias("_copies"))
+    exact = [name for name, kind in enriched.dtypes if kind not in ("float", "double")]  # 0.0 and -0.0 are one group, but not dealt alike
+    copies = dealt_by(enriched, exact).groupBy(*enriched.columns).agg(F.count("*").alias("_copies"))
     draw = lambda i: F.pmod(F.xxhash64(*enriched.columns, i, F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     kept = F.filter(F.sequence(F.lit(1), F.col("_copies").cast("int")), lambda i: draw(i) < p)
     return copies.withColumn("_copy", F.explode(kept)).select(*enriched.columns)
