@@ -20,6 +20,7 @@ def test_segments_cover_every_customer(spark):
     rows = seg.collect()
     assert {r.CustomerID for r in rows} == rfm_ids and len(rows) == len(rfm_ids)
     assert {r.segment for r in rows} <= {0, 1, 2, 3}
+    assert not seg.inputFiles()  # the order lines were read before, once for all steps
 
 
 def test_recommendations_skip_owned_products(spark):

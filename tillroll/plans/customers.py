@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.typing import calendar_month, calendar_year, is_sale
 from tillroll.plans.inputs import Inputs, with_star
 from tillroll.plans.sales import revenue_once
+from tillroll.settings import shared_root
 
 
 def dated_sales(lines: DataFrame) -> DataFrame:
@@ -166,6 +167,8 @@ def customer_segments_kmeans(rfm: DataFrame, k: int = 4, seed: int = 7) -> DataF
         "_f": F.log1p(F.col("frequency").cast("double")),
         "_m": F.signum("monetary") * F.log1p(F.abs("monetary")),
     })
+    shared_root(rfm.sparkSession)  # checkpoints need a folder
+    feats = feats.checkpoint()  # else scaling, clustering and the result each go through all order lines again
     model = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
