@@ -242,6 +242,17 @@ def test_near_copies_are_found_among_many_texts_with_one_passage(spark):
         assert got == {d: d % 100 for d, _ in part}
 
 
+def test_no_link_is_missed_among_many_texts_with_one_passage(spark):
+    """Versions that agree in the common passage and in a third of their own words: just similar enough."""
+    rows = []
+    for i in range(30):
+        own = [f"own{i}word{k}" for k in range(60)]
+        versions = ([f"edit{i}{side}{k}" if k % 3 == part else word for k, word in enumerate(own)] for part, side in enumerate("ab"))
+        rows += [(i + 100 * part, " ".join([prose(699, 140), *words])) for part, words in enumerate(versions)]
+    got = {r.doc_id: r.class_id for r in near_duplicates.group_near_duplicates(docs(spark, rows)).collect()}
+    assert got == {d: d % 100 for d, _ in rows}
+
+
 def test_similar_texts_share_a_rare_word():
     r = random.Random(4)
     counts = near_duplicates.np.array([r.randrange(50) for _ in range(9)])
@@ -251,6 +262,7 @@ def test_similar_texts_share_a_rare_word():
         if edit_distance(a, b) <= int(0.2 * max(len(a), len(b)) + 1e-9):
             x, y = (set(near_duplicates.rare_words(near_duplicates.np.array(t, "uint16"), counts, 0.8).tolist()) for t in (a, b))
             assert x & y
+            assert len(x & y) >= near_duplicates.common_words(0.8) or len(b) < near_duplicates.RUN_WORDS
 
 
 def test_only_longest_conversations_are_rendered(spark):

@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import mixed, runs, slices, words
@@ -126,30 +126,39 @@ def _aligned(similarity: float):
             keep = []
             for a, b in zip(batch["codes_a"].to_pylist(), batch["codes_b"].to_pylist()):
                 a, b = (np.frombuffer(x, np.uint16).tolist() for x in (a, b))
-                keep.append(edits_within(a, b, int((1 - similarity) * max(len(a), len(b)) + 1e-9)) is not None)
+                keep.append(edits_within(a, b, most_edits(max(len(a), len(b)), similarity)) is not None)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return align
 
 
-def _candidates(keys: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+def _shared_keys(keys: DataFrame, redraw: bool) -> DataFrame:
+    """``keys`` that several texts share, with the number of these and two of them, ``low`` and ``high``.
+
+    The two are the same under every key, unless ``redraw`` draws them anew for each.
+    """
+    mask = F.col("key") if redraw else F.lit(0).cast("long")
+    draw, key = F.col("content").bitwiseXOR(mask), Window.partitionBy("key")
+    shared = keys.select("key", "content", F.count("*").over(key).alias("n"), F.min(draw).over(key).alias("low"), F.max(draw).over(key).alias("high"))
+    return shared.where("low < high").select("key", "content", "n", *(F.col(c).bitwiseXOR(mask).alias(c) for c in ("low", "high")))
+
+
+def _split_keys(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``members`` of keys that are shared by several ``classes``, with their ``class``."""
+    known = classes.select(F.col("node").alias("content"), F.col("component").alias("class"))
+    members = members.drop("class").join(known, "content", "left").withColumn("class", F.coalesce("class", "content"))
+    key = Window.partitionBy("key")
+    members = members.withColumn("first", F.min("class").over(key)).withColumn("last", F.max("class").over(key))
+    return members.where("first < last").drop("first", "last")
+
+
+def _candidates(members: DataFrame, classes: DataFrame | None = None) -> DataFrame:
     """Pairs ``a`` < ``b`` of texts to align, of those that share a key.
 
-    Every text meets two of those that share its key; once there are
-    ``classes``, these are drawn anew for each key.  In groups of up to SMALL_GROUP all pairs are made as well.  Texts
-    that ``classes`` has together already are not paired again.
+    Every text meets two of those that share its key.  Once there are
+    ``classes``, all pairs are made as well in groups of up to SMALL_GROUP,
+    and texts that ``classes`` has together already are not paired again.
     """
-    # At first the same texts are met under every key, which brings large groups of copies together with few alignments.
-    mask = F.lit(0).cast("long") if classes is None else F.col("key")
-    draw = F.col("content").bitwiseXOR(mask)
-    groups = keys.groupBy("key").agg(F.count("*").alias("n"), F.min(draw).alias("low"), F.max(draw).alias("high")).where("low < high")
-    members = keys.join(groups, "key").select(
-        "key", "content", "n", *(F.col(c).bitwiseXOR(mask).alias(c) for c in ("low", "high")))
-    if classes is not None:
-        known = classes.select(F.col("node").alias("content"), "component")
-        members = stored_step(members.join(known, "content", "left").withColumn("class", F.coalesce("component", "content")), "shared-keys")
-        split = members.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first < last").select("key")
-        members = stored_step(members.join(split, "key").drop("component"), "split-keys")
     pairs = members.select(F.col("content").alias("one"), F.explode(F.array("low", "high")).alias("other"))
     if classes is not None:
         small = members.where(F.col("n").between(4, SMALL_GROUP)).select("key", "class", F.col("content").alias("one"))
@@ -171,49 +180,64 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["code", "n"])
 
 
+def most_edits(words: int, similarity: float) -> int:
+    """Edits that a text of so many words may have to a text that is no longer."""
+    return int((1 - similarity) * words + 1e-9)
+
+
 def rare_words(codes: np.ndarray, counts: np.ndarray, similarity: float) -> np.ndarray:
-    """The rarest words of a text, one more than may be edited, in their order.
+    """The rarest words of a text, by which all texts similar to it are found.
 
-    Two texts that are similar enough have at least one of them in common:
-    if not, the rarest of all their words would already need too many edits.
-    Each word is labelled with its occurrence number.
+    They are as many as may be edited and :func:`common_words` more.  Two
+    texts that are similar enough have at least so many of them in common:
+    the rarest words that both texts hold come after no more words than may
+    be edited.  Each word is labelled with its occurrence number.
     """
     order = np.argsort(codes, kind="stable")
     firsts = np.flatnonzero(np.diff(codes[order].astype(np.int64), prepend=-1))
     labelled = codes.astype(np.int64)
     labelled[order] += np.arange(len(codes)) - np.repeat(firsts, np.diff([*firsts, len(codes)])) << 16
-    chosen = np.lexsort((labelled, counts[codes]))[: int((1 - similarity) * len(codes) + 1e-9) + 1]
+    chosen = np.lexsort((labelled, counts[codes]))[: most_edits(len(codes), similarity) + common_words(similarity)]
     return labelled[np.sort(chosen)]
 
 
-def _rare_sketch_rows(counts: np.ndarray, similarity: float):
+def common_words(similarity: float) -> int:
+    """Words that similar texts have in common at least; the shortest texts have RUN_WORDS."""
+    return max(RUN_WORDS - most_edits(RUN_WORDS, similarity), 1)
+
+
+def _rare_word_rows(counts: np.ndarray, similarity: float):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rare = [rare_words(np.frombuffer(x, np.uint16), counts, similarity) for x in batch["codes"].to_pylist()]
-            borders = np.cumsum([0, *map(len, rare)])
-            values = sketches(mixed(np.concatenate(rare).astype(np.uint64)), borders).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["content"], pa.array(list(values), pa.list_(pa.int64()))], ["content", "keys"])
+            codes = [np.frombuffer(x, np.uint16) for x in batch["codes"].to_pylist()]
+            rare = [rare_words(x, counts, similarity) for x in codes]
+            yield pa.RecordBatch.from_arrays(
+                [batch["content"], batch["class"], pa.array(map(len, codes), pa.int32()), pa.array(rare, pa.list_(pa.int64()))],
+                ["content", "class", "size", "words"])
 
     return read
 
 
-def _own_sketches(keys: DataFrame, classes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """New keys for texts that share one with many others, not all of them in one class.
+def _rare_word_pairs(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of ``members`` in different classes that can be similar enough.
 
-    These sketches are drawn from a text's rare words only, which leaves out
-    the passage that it has in common with strangers.
+    They share enough of their rare words, which leaves out the passage that
+    a text has in common with strangers.  Texts of one class never meet.
     """
-    known = classes.select(F.col("node").alias("content"), "component")
-    members = keys.join(known, "content", "left").withColumn("class", F.coalesce("component", "content"))
-    large = members.groupBy("key").agg(F.count("*").alias("n"), F.min("class").alias("first"), F.max("class").alias("last"))
-    large = large.where((F.col("n") > SMALL_GROUP) & (F.col("first") < F.col("last"))).select("key")
-    open_texts = keys.join(large, "key", "left_semi").select("content").distinct()
-    needed = stored_step(texts.join(open_texts, "content", "left_semi").select("content", "codes"), "open-texts")
+    needed = stored_step(texts.join(members.select("content", "class").distinct(), "content").select("content", "class", "codes"), "open-texts")
     counts = np.zeros(1 << 16, np.int64)
     for code, n in needed.select("codes").mapInArrow(_count_words, "code long, n long").groupBy("code").agg(F.sum("n")).collect():
         counts[code] = n
-    rows = needed.mapInArrow(_rare_sketch_rows(counts, similarity), "content long, keys array<long>")
-    return stored_step(rows.select("content", F.explode(F.array_distinct("keys")).alias("key")), "sketch-keys")
+    rows = needed.mapInArrow(_rare_word_rows(counts, similarity), "content long, class long, size int, words array<long>")
+    rows = stored_step(rows.select("content", "class", "size", F.explode("words").alias("word")), "rare-words")
+    discard_step(needed)
+    a, b = (rows.select("word", *(F.col(c).alias(f"{c}_{side}") for c in ("content", "class", "size"))) for side in "ab")
+    classes_a, classes_b = (x.select("word", f"class_{side}").distinct() for x, side in ((a, "a"), (b, "b")))
+    meeting = classes_a.join(classes_b, "word").where("class_a < class_b")
+    pairs = meeting.join(a, ["word", "class_a"]).join(b, ["word", "class_b"])
+    pairs = pairs.where(F.abs(F.col("size_a") - F.col("size_b")) <= F.greatest("size_a", "size_b") * (1 - similarity) + 1e-9)
+    pairs = pairs.groupBy(F.col("content_a").alias("a"), F.col("content_b").alias("b")).count()
+    return pairs.where(F.col("count") >= common_words(similarity)).select("a", "b")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -242,10 +266,10 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     alignments.  Then follow texts that share a single sketch, unless they
     are in one group by then.  A sketch that more than SMALL_GROUP texts share
     comes from a large group of copies, which two of its members hold
-    together, or from a passage that strangers share.  Such texts get further
-    sketches of their rare words, so that their copies are found by what is
-    their own.  Strangers are never all compared with each other, and the work
-    grows with the number of texts.
+    together, or from a passage that strangers share.  Texts that are in
+    several groups by then are compared by their rare words: all pairs that
+    have enough of these in common are aligned, so no link between them is
+    missed.
     """
     ship_code(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -260,17 +284,18 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .dropDuplicates(["content"]).select("content", "codes", "keys"), "texts")
     discard_step(sketched)
     following = F.concat(F.slice("keys", 2, SKETCHES), F.slice("keys", 1, 1))
-    links = classes = shared = None
-    for keys in (F.zip_with("keys", following, lambda a, b: F.xxhash64(a, b)), F.col("keys"), None):
-        if keys is None:
-            earlier, shared = shared, _own_sketches(shared, classes, texts, similarity)
-        else:
-            earlier, shared = shared, stored_step(texts.select("content", F.explode(F.array_distinct(keys)).alias("key")), "sketch-keys")
-        if earlier is not None:
-            discard_step(earlier)
-        found = _linked(stored_step(_candidates(shared, classes), "candidate-pairs"), texts, similarity)
-        links = found if links is None else links.unionByName(found)
-        classes = connected_components(links, "a", "b")
+    neighbours = F.zip_with("keys", following, lambda a, b: F.xxhash64(a, b))
+    keys_of = lambda keys: texts.select("content", F.explode(F.array_distinct(keys)).alias("key"))
+    links = _linked(stored_step(_candidates(_shared_keys(keys_of(neighbours), redraw=False)), "candidate-pairs"), texts, similarity)
+    classes = connected_components(links, "a", "b")
+
+    members = stored_step(_split_keys(_shared_keys(keys_of(F.col("keys")), redraw=True), classes), "shared-keys")
+    links = links.unionByName(_linked(stored_step(_candidates(members, classes), "candidate-pairs"), texts, similarity))
+    classes = connected_components(links, "a", "b")
+
+    large = _split_keys(members.where(F.col("n") > SMALL_GROUP), classes)
+    links = links.unionByName(_linked(stored_step(_rare_word_pairs(large, texts, similarity), "candidate-pairs"), texts, similarity))
+    classes = connected_components(links, "a", "b")
 
     grouped = firsts.join(classes.withColumnRenamed("node", "content"), "content", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "content"))
