@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from tillroll.llm import chats, decontamination, fingerprints, language_mixture, line_runs, near_duplicates, pieces, secret_scan, sharding, toxicity
 
 WORDS = "river stone apple cloud window paper garden silver morning forest train winter bottle music letter".split()
@@ -251,6 +252,8 @@ def test_no_link_is_missed_among_many_texts_with_one_passage(spark):
         rows += [(i + 100 * part, " ".join([prose(699, 140), *words])) for part, words in enumerate(versions)]
     got = {r.doc_id: r.class_id for r in near_duplicates.group_near_duplicates(docs(spark, rows)).collect()}
     assert got == {d: d % 100 for d, _ in rows}
+    kept = corpus_pipeline.one_of_each_group(spark, docs(spark, rows), "").collect()
+    assert {r.doc_id for r in kept} == set(range(30))
 
 
 def test_similar_texts_share_a_rare_word():
@@ -304,8 +307,6 @@ def test_segmentations_are_lossless_and_follow_the_key(spark):
 
 
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
-    import corpus_pipeline
-
     item = prose(500, 30)
     # One document each: clean, copied, contaminated, without letters; the last is a copy with blank lines.
     rows = [(1, prose(1, 90)), (2, prose(2, 90)), (3, prose(1, 90)), (4, f"{prose(4, 80)} {item}"), (5, "12 34"), (6, f"{prose(1, 90)}\n\n\n")]
