@@ -268,6 +268,13 @@ def test_similar_texts_share_a_rare_word():
             assert len(x & y) >= near_duplicates.common_words(0.8) or len(b) < near_duplicates.RUN_WORDS
 
 
+def test_texts_of_the_same_common_words_are_not_compared():
+    r = random.Random(5)
+    np, rare = near_duplicates.np, near_duplicates.rare_words
+    texts = [set(rare(np.array([r.randrange(1000) for _ in range(200)], "uint16"), np.zeros(1000, int), 0.8).tolist()) for _ in range(30)]
+    assert all(len(a & b) < near_duplicates.common_words(0.8) for i, a in enumerate(texts) for b in texts[:i])
+
+
 def test_only_longest_conversations_are_rendered(spark):
     # Chat turns invented for the test.
     turns = [(c, t, role, f"say {t}") for c, n in ((1, 2), (2, 4), (3, 4), (4, 1)) for t, role in zip(range(n), ["user", "assistant"] * 2)]

@@ -31,6 +31,8 @@ _FACTORS = np.random.default_rng(7).integers(1, 1 << 62, SKETCHES, dtype=np.uint
 SMALL_GROUP = 16
 #: Columns of an alignment whose matching words are looked up together; bounds the memory for long texts.
 COLUMNS_AT_ONCE = 2048
+#: Counters of how frequent neighbouring words are; bounds the memory of a task.
+COUNTERS = 1 << 20
 #: Low bits of a run's hash value that give way to its position.
 _PLACE = np.uint64((1 << 26) - 1)
 
@@ -172,12 +174,30 @@ def _candidates(members: DataFrame, classes: DataFrame | None = None) -> DataFra
     return pairs.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << 16, np.int64)
-    for batch in batches:
-        counts += np.bincount(np.frombuffer(b"".join(batch["codes"].to_pylist()), np.uint16), minlength=1 << 16)
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["code", "n"])
+def words_joined(similarity: float) -> int:
+    """Neighbouring words that are looked up as one: two, unless so many edits are allowed that a short text may keep no two together."""
+    return 2 if RUN_WORDS - 1 - most_edits(2 * RUN_WORDS, similarity) > 0 else 1
+
+
+def _joined(codes: np.ndarray, similarity: float) -> np.ndarray:
+    codes = codes.astype(np.int64)
+    return codes if words_joined(similarity) == 1 else codes[:-1] << 16 | codes[1:]
+
+
+def _counter(joined: np.ndarray, counters: int) -> np.ndarray:
+    return (mixed(joined.astype(np.uint64)) % np.uint64(counters)).astype(np.int64)
+
+
+def _count_words(similarity: float):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            joined = [_joined(np.frombuffer(x, np.uint16), similarity) for x in batch["codes"].to_pylist()]
+            counts += np.bincount(_counter(np.concatenate(joined), COUNTERS), minlength=COUNTERS) if joined else 0
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["counter", "n"])
+
+    return count
 
 
 def most_edits(words: int, similarity: float) -> int:
@@ -186,24 +206,29 @@ def most_edits(words: int, similarity: float) -> int:
 
 
 def rare_words(codes: np.ndarray, counts: np.ndarray, similarity: float) -> np.ndarray:
-    """The rarest words of a text, by which all texts similar to it are found.
+    """The rarest neighbouring words of a text, by which all texts similar to it are found.
 
-    They are as many as may be edited and :func:`common_words` more.  Two
+    They are as many as edits may change and :func:`common_words` more.  Two
     texts that are similar enough have at least so many of them in common:
-    the rarest words that both texts hold come after no more words than may
-    be edited.  Each word is labelled with its occurrence number.
+    the rarest that both texts hold come after no more than may be changed.
+    An edit changes a word's pairs with both of its neighbours.  Each pair is
+    labelled with its occurrence number.  ``counts`` says how frequent words
+    are; several may share a counter, since any order does if all texts have
+    the same.
     """
-    order = np.argsort(codes, kind="stable")
-    firsts = np.flatnonzero(np.diff(codes[order].astype(np.int64), prepend=-1))
-    labelled = codes.astype(np.int64)
-    labelled[order] += np.arange(len(codes)) - np.repeat(firsts, np.diff([*firsts, len(codes)])) << 16
-    chosen = np.lexsort((labelled, counts[codes]))[: most_edits(len(codes), similarity) + common_words(similarity)]
-    return labelled[np.sort(chosen)]
+    joined = _joined(codes, similarity)
+    order = np.argsort(joined, kind="stable")
+    firsts = np.flatnonzero(np.diff(joined[order], prepend=-1))
+    labelled = joined.copy()
+    labelled[order] += np.arange(len(joined)) - np.repeat(firsts, np.diff([*firsts, len(joined)])) << 32
+    changed = most_edits(words_joined(similarity) * len(codes), similarity)
+    return labelled[np.lexsort((labelled, counts[_counter(joined, len(counts))]))[: changed + common_words(similarity)]]
 
 
 def common_words(similarity: float) -> int:
-    """Words that similar texts have in common at least; the shortest texts have RUN_WORDS."""
-    return max(RUN_WORDS - most_edits(RUN_WORDS, similarity), 1)
+    """Neighbouring words that similar texts have in common at least; the shortest texts have RUN_WORDS."""
+    joined = words_joined(similarity)
+    return max(RUN_WORDS - joined + 1 - most_edits(joined * RUN_WORDS, similarity), 1)
 
 
 def _rare_word_rows(counts: np.ndarray, similarity: float):
@@ -225,17 +250,18 @@ def _rare_word_pairs(members: DataFrame, texts: DataFrame, similarity: float) ->
     a text has in common with strangers.  Texts of one class never meet.
     """
     needed = stored_step(texts.join(members.select("content", "class").distinct(), "content").select("content", "class", "codes"), "open-texts")
-    counts = np.zeros(1 << 16, np.int64)
-    for code, n in needed.select("codes").mapInArrow(_count_words, "code long, n long").groupBy("code").agg(F.sum("n")).collect():
-        counts[code] = n
+    found = needed.select("codes").mapInArrow(_count_words(similarity), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
     rows = needed.mapInArrow(_rare_word_rows(counts, similarity), "content long, class long, size int, words array<long>")
-    rows = stored_step(rows.select("content", "class", "size", F.explode("words").alias("word")), "rare-words")
+    rows = rows.select("content", "class", "size", F.explode("words").alias("word"))
+    # Nearly all rare words stand in one class only; the others are few enough to move with their texts.
+    shared = rows.groupBy("word").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first < last").select("word")
+    rows = stored_step(rows.join(stored_step(shared, "shared-words"), "word"), "rare-words")
     discard_step(needed)
     a, b = (rows.select("word", *(F.col(c).alias(f"{c}_{side}") for c in ("content", "class", "size"))) for side in "ab")
-    classes_a, classes_b = (x.select("word", f"class_{side}").distinct() for x, side in ((a, "a"), (b, "b")))
-    meeting = classes_a.join(classes_b, "word").where("class_a < class_b")
-    pairs = meeting.join(a, ["word", "class_a"]).join(b, ["word", "class_b"])
-    pairs = pairs.where(F.abs(F.col("size_a") - F.col("size_b")) <= F.greatest("size_a", "size_b") * (1 - similarity) + 1e-9)
+    near = F.abs(F.col("size_a") - F.col("size_b")) <= F.greatest("size_a", "size_b") * (1 - similarity) + 1e-9
+    pairs = a.join(b, "word").where(near & (F.col("class_a") < F.col("class_b")))
     pairs = pairs.groupBy(F.col("content_a").alias("a"), F.col("content_b").alias("b")).count()
     return pairs.where(F.col("count") >= common_words(similarity)).select("a", "b")
 
